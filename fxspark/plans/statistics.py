@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fxspark.operators import correlation, forecast, statistics
 from fxspark.plans import common
+from fxspark.schemas import ANALYSIS_COLUMNS
+from fxspark.session import run_folder
+from fxspark.sources import catalog, tables
+from fxspark.sources.export import csv_export, pivot_wide
+
+log = logging.getLogger(__name__)
 
 
 def analysis_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +74,52 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_weight_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.forecast_weight_fit(common.frame(spark, tables_dir, keep_order=True))
+
+
+def run_statistics_report(spark: SparkSession, table: str, out: str,
+                          since=statistics.DEFAULT_SINCE, run_ts=common.RUN_TS) -> DataFrame:
+    """The statistics job over a published rate table: all analyses exported as CSV.
+
+    Reads the table from ``since`` on (the year predicate prunes partitions),
+    forward-fills volatility with the NULL counts observed on the way, keeps
+    the frame in memory and on disk for the seven exports, and writes the two
+    matrices wide with a row-label column. Returns the report's headline row.
+    """
+    scanned = catalog.analysis_scan(spark.table(table), since)
+    obs = Observation("volatility_fill")
+    before = scanned.observe(obs, F.count_if(F.col("volatility_30d").isNull()).alias("null_before"))
+    f = statistics.forward_fill(before, "volatility_30d").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        filled_nulls = f.agg(F.count_if(F.col("volatility_30d").isNull())).first()[0]
+        frame = f.select(*ANALYSIS_COLUMNS)
+        ranking = statistics.volatility_ranking(frame)
+        performance = statistics.performance_metrics(f)
+        corr = correlation.correlation_matrix(frame)
+        cov = correlation.covariance_matrix(frame)
+        outputs = {
+            "summary_statistics": statistics.stats_summary(frame),
+            "correlation_matrix": pivot_wide(corr, "currency1", "currency2", "correlation"),
+            "covariance_matrix": pivot_wide(cov, "currency1", "currency2", "covariance"),
+            "rolling_statistics": statistics.rolling_stats(f),
+            "volatility_analysis": ranking,
+            "performance_metrics": performance,
+            "forecast": forecast.rate_forecast(f, run_ts=run_ts),
+        }
+        for name, df in outputs.items():
+            csv_export(df, f"{out}/{name}")
+        summary = statistics.eda_summary(frame, ranking, performance)
+        csv_export(summary, f"{out}/report")
+        log.info("volatility NULLs before fill %s, after fill %s", obs.get.get("null_before"),
+                 filled_nulls)
+        return spark.read.option("header", True).schema(summary.schema).csv(f"{out}/report")
+    finally:
+        f.unpersist()
+
+
+def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the rate table, then run the statistics job over it end to end."""
+    from fxspark.plans import etl
+
+    out = run_folder(spark, "eda_report")
+    report = etl.publish_rate_table(tables.snapshot_quotes(spark, tables_dir), f"{out}/table")
+    return run_statistics_report(spark, report.table, f"{out}/exports")

@@ -83,3 +83,35 @@ def analysis_scan(rates: DataFrame, since: dt.date | str = dt.date(2023, 1, 1))
     cols = ANALYSIS_COLUMNS + [c for c in ("base_currency",) if c in rates.columns]
     return (rates.where((F.col("year") >= F.year(cutoff)) & (F.col("trade_date") >= cutoff))
             .select(*cols))
+
+
+def raw_schema_discovery(spark: SparkSession, root: str, database: str = "currency_raw",
+                         table: str = "raw_currency_data", multi_line: bool = True,
+                         partition_cols=PARTITION_COLUMNS) -> str:
+    """Infer the union schema and folder partitions of the JSON files under ``root`` and
+    register them as a raw table.
+
+    The record schema is inferred by a distributed pass over every file (fields
+    that appear in only some files are included; unparsable files add the
+    corrupt-record column). The ``year=``/``month=`` folders become integer
+    partition columns and replace record fields of the same name, as for any
+    partitioned table. Partitions are loaded afterwards, so folders that
+    arrived since the last discovery are picked up.
+    """
+    reader = (spark.read.option("multiLine", multi_line).option("mode", "PERMISSIVE")
+              .option("pathGlobFilter", "*.json"))
+    records = reader.option("recursiveFileLookup", True).json(root).schema
+    data = [f"`{f.name}` {f.dataType.simpleString()}" for f in records.fields
+            if f.name not in partition_cols]
+    ddl = ", ".join(data + [f"`{c}` int" for c in partition_cols])
+    name = f"{database}.{table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    partitioned = f"PARTITIONED BY ({', '.join(partition_cols)}) " if partition_cols else ""
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}) USING json "
+        f"OPTIONS (multiLine '{str(multi_line).lower()}', mode 'PERMISSIVE', pathGlobFilter '*.json') "
+        f"{partitioned}LOCATION '{root}'")
+    if partition_cols:
+        spark.catalog.recoverPartitions(name)
+    return name

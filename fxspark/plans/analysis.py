@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxspark import lookups
 from fxspark.operators import correlation, summaries
 from fxspark.plans import common
 
@@ -42,3 +43,94 @@ def currency_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def currency_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.currency_regions(common.rates(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the stored tables as views) for the queries above.
+# Correlations here use the plain row-pair self-join, an independent check of
+# the moment-based Spark plans.
+_REGION = common.sql_label("{t}.target_currency", lookups.REGIONS)
+_GROUP = common.sql_label("{t}.target_currency", lookups.MARKET_GROUPS)
+
+OVERVIEW_SQL = common.over_rates("""
+SELECT CAST(count(*) AS BIGINT) AS total_records,
+  CAST(count(DISTINCT target_currency) AS BIGINT) AS unique_currencies,
+  min(trade_date) AS earliest_date, max(trade_date) AS latest_date,
+  avg(exchange_rate) AS avg_exchange_rate
+FROM r
+""")
+
+TOP_VOLATILE_SQL = common.over_rates("""
+SELECT target_currency, avg(volatility_30d) AS avg_volatility,
+  max(daily_return) AS max_daily_gain, min(daily_return) AS max_daily_loss
+FROM r WHERE volatility_30d IS NOT NULL
+GROUP BY target_currency
+ORDER BY avg_volatility DESC NULLS LAST, target_currency ASC NULLS LAST
+LIMIT 10
+""")
+
+MONTHLY_PERFORMANCE_SQL = common.over_rates("""
+SELECT year, month, target_currency, avg(exchange_rate) AS avg_rate,
+  avg(daily_return) AS avg_daily_return, avg(volatility_30d) AS avg_volatility
+FROM r GROUP BY year, month, target_currency
+ORDER BY year, month, target_currency
+""")
+
+WEEKDAY_EFFECT_SQL = common.over_rates("""
+SELECT day_of_week, avg(daily_return) AS avg_return, avg(volatility_30d) AS avg_volatility,
+  CAST(count(*) AS BIGINT) AS trading_days
+FROM r GROUP BY day_of_week
+ORDER BY list_position(['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun'], day_of_week)
+""")
+
+REGION_CORRELATION_SQL = common.over_rates(f"""
+, x AS (
+  SELECT trade_date, target_currency, daily_return, {_REGION.format(t="r")} AS region
+  FROM r WHERE target_currency IS NOT NULL AND target_currency <> 'EUR')
+SELECT a.region AS region1, b.region AS region2,
+  {common.sql_corr("a.daily_return", "b.daily_return")} AS inter_region_correlation,
+  CAST(count(*) AS BIGINT) AS overlapping_days
+FROM x a JOIN x b ON a.trade_date = b.trade_date
+  AND a.target_currency <> b.target_currency AND a.region < b.region
+GROUP BY a.region, b.region
+ORDER BY abs(inter_region_correlation) DESC NULLS LAST
+""")
+
+PAIR_CORRELATION_SQL = common.over_rates(f"""
+, pairs AS (
+  SELECT a.target_currency AS currency1, b.target_currency AS currency2,
+    {common.sql_corr("a.daily_return", "b.daily_return")} AS c,
+    CAST(count(*) AS BIGINT) AS overlapping_days
+  FROM r a JOIN r b ON a.trade_date = b.trade_date AND a.target_currency < b.target_currency
+  GROUP BY a.target_currency, b.target_currency)
+SELECT currency1, currency2, {common.sql_round("c", 4)} AS correlation, overlapping_days,
+  CASE WHEN c > 0.8 THEN 'VERY_STRONG_POSITIVE' WHEN c > 0.6 THEN 'STRONG_POSITIVE'
+       WHEN c > 0.4 THEN 'MODERATE_POSITIVE' WHEN c > 0.2 THEN 'WEAK_POSITIVE'
+       WHEN c > -0.2 THEN 'NEUTRAL' WHEN c > -0.4 THEN 'WEAK_NEGATIVE'
+       WHEN c > -0.6 THEN 'MODERATE_NEGATIVE' WHEN c > -0.8 THEN 'STRONG_NEGATIVE'
+       ELSE 'VERY_STRONG_NEGATIVE' END AS correlation_strength
+FROM pairs WHERE overlapping_days > 50 AND abs(c) > 0.3
+ORDER BY abs(correlation) DESC
+""")
+
+GROUP_CORRELATION_SQL = common.over_rates(f"""
+, x AS (
+  SELECT trade_date, target_currency, daily_return, {_GROUP.format(t="r")} AS grp
+  FROM r WHERE target_currency IS NOT NULL)
+SELECT a.grp AS group1, b.grp AS group2,
+  {common.sql_round(common.sql_corr("a.daily_return", "b.daily_return"), 4)} AS inter_group_correlation,
+  CAST(count(*) AS BIGINT) AS overlapping_pairs
+FROM x a JOIN x b ON a.trade_date = b.trade_date
+  AND a.target_currency <> b.target_currency AND a.grp <= b.grp
+GROUP BY a.grp, b.grp
+ORDER BY group1, group2
+""")
+
+CURRENCY_GROUPS_SQL = common.over_rates(f"""
+SELECT target_currency, {_GROUP.format(t="d")} AS currency_group
+FROM (SELECT DISTINCT target_currency FROM r) d
+""")
+
+CURRENCY_REGIONS_SQL = common.over_rates(f"""
+SELECT target_currency, {_REGION.format(t="d")} AS currency_region
+FROM (SELECT DISTINCT target_currency FROM r) d
+""")

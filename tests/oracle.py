@@ -1,0 +1,79 @@
+"""Compare a Spark query's result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if hasattr(v, "isoformat") and not isinstance(v, str):
+        return str(v)[:10] if type(v).__name__ in ("date", "Timestamp", "datetime") else str(v)
+    if isinstance(v, (bool,)):
+        return v
+    try:
+        import numpy as np
+        if isinstance(v, np.generic):
+            return v.item()
+    except ImportError:
+        pass
+    return v
+
+
+def rows_of(df: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in df.itertuples(index=False):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, v if not isinstance(v, float) else round(v, 6))
+                 for v in row)
+
+
+def close(a, b, rel: float, abs_: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+        except (TypeError, ValueError):
+            return False
+    return a == b
+
+
+def compare(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e-9,
+            abs_: float = 1e-9, ordered: bool = False) -> list[str]:
+    """Differences between two row lists (as multisets unless ``ordered``)."""
+    problems = []
+    if len(spark_rows) != len(duck_rows):
+        problems.append(f"row count {len(spark_rows)} != {len(duck_rows)}")
+    a = spark_rows if ordered else sorted(spark_rows, key=_key)
+    b = duck_rows if ordered else sorted(duck_rows, key=_key)
+    for i, (x, y) in enumerate(zip(a, b)):
+        if len(x) != len(y) or not all(close(p, q, rel, abs_) for p, q in zip(x, y)):
+            problems.append(f"row {i}: spark={x} duckdb={y}")
+            if len(problems) > 5:
+                break
+    return problems
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in df.collect()]

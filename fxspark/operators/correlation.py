@@ -185,13 +185,18 @@ def return_cells(frame: DataFrame) -> DataFrame:
             .agg(F.avg("daily_return").alias("daily_return")))
 
 
+def return_dates(frame: DataFrame) -> DataFrame:
+    """Dates with at least one non-NULL return (rows of any code, NULL included)."""
+    return frame.where(F.col("daily_return").isNotNull()).select("trade_date").distinct()
+
+
 def returns_pivot(frame: DataFrame, buckets: int = 16) -> DataFrame:
     """Long form of the date x currency return grid: duplicates averaged, gaps 0.
 
     Dates and currencies are those having at least one non-NULL return.
     """
     cells = return_cells(frame)
-    dates = cells.select("trade_date").distinct()
+    dates = return_dates(frame)
     codes = cells.select("target_currency").distinct()
     grid = all_pairs(codes, dates, buckets)
     return (grid.join(cells, ["trade_date", "target_currency"], "left")
@@ -202,7 +207,7 @@ def returns_pivot(frame: DataFrame, buckets: int = 16) -> DataFrame:
 def _zero_filled_moments(frame: DataFrame, buckets: int) -> DataFrame:
     """Per ordered pair (currency1, currency2): D, S1, S2, shared product sum, constancy."""
     cells = return_cells(frame)
-    d = cells.select(F.count_distinct("trade_date")).scalar()
+    d = return_dates(frame).select(F.count(F.lit(1))).scalar()
     per_code = cells.groupBy("target_currency").agg(
         F.sum("daily_return").alias("S"),
         F.count(F.lit(1)).alias("cnt"),

@@ -22,6 +22,11 @@ from fxspark.operators.features import series_window
 DEFAULT_RUN_TS = dt.datetime(2026, 1, 2, 15, 0, 0)
 
 
+def _complement(weight: float) -> float:
+    """1 - weight without binary noise (1 - 0.7 is 0.30000000000000004 otherwise)."""
+    return round(1.0 - weight, 12)
+
+
 def rate_forecast(frame: DataFrame, codes: Sequence[str] = lookups.FORECAST_WATCHLIST,
                   run_ts: dt.datetime | str = DEFAULT_RUN_TS, weight: float = 0.7,
                   short: int = 7, long: int = 30, min_rows: int = 30,
@@ -42,7 +47,7 @@ def rate_forecast(frame: DataFrame, codes: Sequence[str] = lookups.FORECAST_WATC
     ).where(F.col("n") > min_rows)
     ts = run_clock(run_ts)
     current = F.col("last.exchange_rate")
-    predicted = F.lit(weight) * current + F.lit(1.0 - weight) * F.col("a_short")
+    predicted = F.lit(weight) * current + F.lit(_complement(weight)) * F.col("a_short")
     return per.select(
         F.col("target_currency").alias("currency"),
         F.date_format(F.date_add(F.to_date(ts), 1), "yyyy-MM-dd")
@@ -82,7 +87,7 @@ def forecast_backtest(frame: DataFrame, weight: float = 0.7, short: int = 7,
                       warmup: int = 30) -> DataFrame:
     """Error of every prediction the blend rule would have made, per currency."""
     pts = forecast_points(frame, short, warmup)
-    err = F.col("y") - (F.lit(weight) * F.col("c") + F.lit(1.0 - weight) * F.col("a"))
+    err = F.col("y") - (F.lit(weight) * F.col("c") + F.lit(_complement(weight)) * F.col("a"))
     return pts.groupBy("currency").agg(
         F.count(F.lit(1)).alias("points"),
         F.avg(F.abs(err)).alias("mean_abs_error"),

@@ -102,6 +102,7 @@ FROM ({ANALYSIS_FRAME_ORDERED_SQL})
 """
 
 
-def over_rates(body: str) -> str:
+def over_rates(body: str, recursive: bool = False) -> str:
     """Prefix a DuckDB query over ``r`` (the rate table) and ``f`` (the analysis frame)."""
-    return f"WITH r AS ({PROCESSED_RATES_SQL}), f AS ({ANALYSIS_FRAME_ORDERED_SQL})\n{body}"
+    head = "WITH RECURSIVE" if recursive else "WITH"
+    return f"{head} r AS ({PROCESSED_RATES_SQL}), f AS ({ANALYSIS_FRAME_ORDERED_SQL})\n{body}"

@@ -35,3 +35,88 @@ def market_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.correlation_clusters(common.rates(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the dashboard queries.
+_ORDER = common.SERIES_ORDER_SQL
+_ORDER_DESC = "trade_date DESC, exchange_rate DESC NULLS LAST, base_currency DESC NULLS LAST"
+
+MARKET_SNAPSHOT_SQL = common.over_rates(f"""
+SELECT target_currency, trade_date, exchange_rate, daily_return, moving_avg_7d, moving_avg_30d,
+  volatility_30d
+FROM (SELECT *, row_number() OVER (PARTITION BY target_currency ORDER BY {_ORDER_DESC}) AS rp FROM r)
+WHERE rp = 1
+""")
+
+RATE_TRENDS_SQL = common.over_rates(f"""
+SELECT trade_date, target_currency, exchange_rate, moving_avg_7d, moving_avg_30d,
+  CASE WHEN s = 0 THEN NULL ELSE exchange_rate * 100.0 / s END AS rebased_rate
+FROM (SELECT *, first_value(exchange_rate) OVER (PARTITION BY target_currency ORDER BY {_ORDER}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM r)
+""")
+
+VOLATILITY_RISK_LEVELS_SQL = common.over_rates(f"""
+, vr AS (
+  SELECT target_currency, {common.sql_round("avg(volatility_30d)", 6)} AS avg_volatility
+  FROM f WHERE target_currency IS NOT NULL GROUP BY target_currency)
+SELECT target_currency, avg_volatility,
+  CAST(row_number() OVER o AS INTEGER) AS risk_rank,
+  ['HIGH', 'MEDIUM', 'LOW'][ntile(3) OVER o] AS risk_level
+FROM vr WINDOW o AS (ORDER BY avg_volatility DESC NULLS LAST, target_currency)
+""")
+
+MA_CROSSOVER_SQL = common.over_rates(f"""
+, e AS (
+  SELECT target_currency, trade_date, moving_avg_7d, moving_avg_30d,
+    coalesce({common.sql_round("moving_avg_7d", 6)} > {common.sql_round("moving_avg_30d", 6)}, false) AS above,
+    row_number() OVER (PARTITION BY target_currency ORDER BY {_ORDER}) AS pos
+  FROM r),
+g AS (
+  SELECT *, lag(above) OVER (PARTITION BY target_currency ORDER BY pos) AS prev
+  FROM e WHERE pos >= 30)
+SELECT target_currency, trade_date, moving_avg_7d, moving_avg_30d,
+  CASE WHEN above THEN 'CROSS_ABOVE' ELSE 'CROSS_BELOW' END AS signal
+FROM g WHERE prev IS NOT NULL AND prev <> above
+""")
+
+QUARTERLY_PERFORMANCE_SQL = common.over_rates(f"""
+SELECT target_currency, year, quarter, CAST(count(*) AS BIGINT) AS rows,
+  avg(daily_return) AS avg_daily_return, any_value(fr) AS first_rate, any_value(lr) AS last_rate,
+  CASE WHEN any_value(fr) = 0 THEN NULL
+       ELSE (any_value(lr) - any_value(fr)) / any_value(fr) * 100 END AS quarter_change_percent
+FROM (SELECT *,
+        first_value(exchange_rate) OVER w AS fr, last_value(exchange_rate) OVER w AS lr
+      FROM r WINDOW w AS (PARTITION BY target_currency, year, quarter ORDER BY {_ORDER}
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+GROUP BY target_currency, year, quarter
+""")
+
+MARKET_KPIS_SQL = common.over_rates("""
+, d AS (SELECT * FROM r WHERE trade_date = (SELECT max(trade_date) FROM r))
+SELECT (SELECT max(trade_date) FROM r) AS latest_date,
+  CAST(count(DISTINCT target_currency) AS BIGINT) AS currencies_quoted,
+  CAST(count(*) AS BIGINT) AS rows_on_date,
+  CASE WHEN count(*) = 0 THEN NULL
+       ELSE count(*) FILTER (WHERE daily_return > 0) / count(*) END AS positive_share,
+  CAST(DATE '2026-01-02' - (SELECT max(trade_date) FROM r) AS INTEGER) AS days_since
+FROM d
+""")
+
+CORRELATION_CLUSTERS_SQL = common.over_rates("""
+, pairs AS (
+  SELECT a.target_currency AS u, b.target_currency AS v
+  FROM r a JOIN r b ON a.trade_date = b.trade_date AND a.target_currency < b.target_currency
+  GROUP BY a.target_currency, b.target_currency
+  HAVING count(*) > 50 AND regr_count(b.daily_return, a.daily_return) >= 2
+     AND regr_sxx(b.daily_return, a.daily_return) > 0 AND regr_syy(b.daily_return, a.daily_return) > 0
+     AND regr_sxy(b.daily_return, a.daily_return)
+         / sqrt(regr_sxx(b.daily_return, a.daily_return) * regr_syy(b.daily_return, a.daily_return)) > 0.8),
+edges AS (SELECT u, v FROM pairs UNION SELECT v, u FROM pairs),
+reach AS (
+  SELECT u AS node, u AS other FROM edges
+  UNION
+  SELECT reach.node, edges.v FROM reach JOIN edges ON reach.other = edges.u),
+comp AS (SELECT node, min(other) AS cluster FROM reach GROUP BY node)
+SELECT node AS target_currency, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size
+FROM comp
+""", recursive=True)

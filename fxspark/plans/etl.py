@@ -131,3 +131,104 @@ def snapshot_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.approx_distinct_quotes(typed_rates(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the ETL and audit queries.
+_GOOD_DATE = ("coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+              "AND try_cast(date AS DATE) IS NOT NULL, false)")
+_GOOD = f"(_corrupt_record IS NULL AND {_GOOD_DATE})"
+
+PROCESSED_RATES_SQL = common.PROCESSED_RATES_SQL
+TYPED_RATES_SQL = common.TYPED_RATES_SQL
+DEDUPE_RATES_SQL = common.DEDUPE_RATES_SQL
+
+CORRUPT_SPLIT_SQL = f"""
+SELECT *, CASE WHEN _corrupt_record IS NOT NULL THEN 'corrupt' ELSE 'bad_date' END AS reason
+FROM snapshot_quotes WHERE NOT {_GOOD}
+"""
+
+CATALOG_PARTITIONS_SQL = common.over_rates("""
+SELECT year, month, CAST(count(*) AS BIGINT) AS row_count FROM r GROUP BY year, month
+ORDER BY year, month
+""")
+
+CALENDAR_CHECK_SQL = common.over_rates("""
+SELECT trade_date, year, month, quarter, month_name, day_of_week FROM r
+WHERE trade_date BETWEEN DATE '2022-12-30' AND DATE '2023-01-05'
+""")
+
+NULL_AUDIT_SQL = common.over_rates(f"""
+, c AS (
+  SELECT count(daily_return) OVER (PARTITION BY target_currency ORDER BY {common.SERIES_ORDER_SQL}
+         ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS inputs, volatility_30d
+  FROM r)
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+  CAST(count(*) FILTER (WHERE inputs < 2) AS BIGINT) AS null_before_fill,
+  CAST(count(*) FILTER (WHERE volatility_30d IS NULL) AS BIGINT) AS null_after_fill,
+  (SELECT CAST(count(*) FILTER (WHERE volatility_30d IS NULL) AS BIGINT) FROM f)
+    AS frame_null_after_fill
+FROM c
+""")
+
+RATE_REVISIONS_SQL = f"""
+WITH g AS (
+  SELECT CAST(date AS DATE) AS trade_date, base_currency, target_currency, exchange_rate, snapshot_file
+  FROM snapshot_quotes WHERE {_GOOD} AND exchange_rate IS NOT NULL),
+latest AS (
+  SELECT trade_date, base_currency, target_currency, exchange_rate AS latest_rate FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_date, base_currency, target_currency
+                                 ORDER BY snapshot_file DESC, exchange_rate DESC) AS rn FROM g)
+  WHERE rn = 1)
+SELECT g.trade_date, g.base_currency, g.target_currency,
+  CAST(count(DISTINCT g.exchange_rate) AS BIGINT) AS versions,
+  min(g.exchange_rate) AS min_rate, max(g.exchange_rate) AS max_rate,
+  any_value(l.latest_rate) AS latest_rate,
+  CAST(count(DISTINCT g.snapshot_file) AS BIGINT) AS files
+FROM g JOIN latest l ON g.trade_date = l.trade_date
+  AND g.base_currency IS NOT DISTINCT FROM l.base_currency
+  AND g.target_currency IS NOT DISTINCT FROM l.target_currency
+GROUP BY g.trade_date, g.base_currency, g.target_currency
+HAVING count(DISTINCT g.exchange_rate) >= 2
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH q AS ({common.DEDUPE_RATES_SQL}),
+s AS (
+  SELECT target_currency, min(trade_date) AS first_date, max(trade_date) AS last_date,
+    CAST(count(DISTINCT trade_date) AS BIGINT) AS quote_days, CAST(count(*) AS BIGINT) AS rows,
+    count(DISTINCT trade_date) FILTER (WHERE isodow(trade_date) <= 5) AS weekday_days,
+    CAST(count(*) FILTER (WHERE exchange_rate IS NULL) AS BIGINT) AS null_rate_rows
+  FROM q WHERE target_currency IS NOT NULL GROUP BY target_currency),
+rev AS (
+  SELECT target_currency, count(*) AS revised_days FROM (
+    SELECT target_currency, trade_date FROM q
+    WHERE target_currency IS NOT NULL AND exchange_rate IS NOT NULL
+    GROUP BY target_currency, trade_date HAVING count(DISTINCT exchange_rate) >= 2)
+  GROUP BY target_currency)
+SELECT s.target_currency, first_date, last_date, quote_days, rows,
+  CAST((SELECT count(*) FROM generate_series(first_date, last_date, INTERVAL 1 DAY) t(d)
+        WHERE isodow(d) <= 5) - weekday_days AS BIGINT) AS missing_weekdays,
+  CAST(coalesce(revised_days, 0) AS BIGINT) AS revised_days, null_rate_rows
+FROM s LEFT JOIN rev ON s.target_currency = rev.target_currency
+"""
+
+SNAPSHOT_REPLAY_AUDIT_SQL = f"""
+WITH t AS (SELECT *, {_GOOD} AS good FROM snapshot_quotes),
+files AS (
+  SELECT snapshot_file, max({{'y': run_year, 'm': run_month}}).y AS run_year,
+    max({{'y': run_year, 'm': run_month}}).m AS run_month, CAST(count(*) AS BIGINT) AS rows,
+    CAST(count(*) FILTER (WHERE good) AS BIGINT) AS good_rows
+  FROM t GROUP BY snapshot_file),
+pf AS (
+  SELECT DISTINCT snapshot_file, CAST(date AS DATE) AS trade_date, base_currency, target_currency,
+    exchange_rate FROM t WHERE good),
+dq AS (SELECT snapshot_file, count(*) AS distinct_quotes FROM pf GROUP BY snapshot_file),
+fs AS (SELECT min(snapshot_file) AS snapshot_file FROM pf
+       GROUP BY trade_date, base_currency, target_currency, exchange_rate),
+nq AS (SELECT snapshot_file, count(*) AS new_quotes FROM fs GROUP BY snapshot_file)
+SELECT files.snapshot_file, run_year, run_month, rows, good_rows,
+  CAST(coalesce(distinct_quotes, 0) AS BIGINT) AS distinct_quotes,
+  CAST(coalesce(new_quotes, 0) AS BIGINT) AS new_quotes
+FROM files LEFT JOIN dq ON files.snapshot_file = dq.snapshot_file
+  LEFT JOIN nq ON files.snapshot_file = nq.snapshot_file
+"""

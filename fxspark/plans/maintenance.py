@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.operators import features, upsert
-from fxspark.plans import etl
+from fxspark.plans import common, etl
 from fxspark.schemas import PROCESSED_COLUMNS, QUOTE_KEY
 from fxspark.session import run_folder
 from fxspark.sources import catalog, tables
 
 
 def stored_history(spark: SparkSession, tables_dir: str, path: str) -> str:
-    """Load the base-rate history into a writable, partitioned table at ``path``."""
+    """Load the base-rate history, rows unchanged, into a writable partitioned table at ``path``."""
     history = tables.rate_history(spark, tables_dir)
-    catalog.parquet_partitioned_write(upsert.with_partitions(history.select(*QUOTE_KEY)), path)
+    catalog.parquet_partitioned_write(history.select(*QUOTE_KEY, "year", "month"), path)
     return path
 
 
@@ -44,3 +44,28 @@ def partition_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         return table.limit(0)
     y, m = merged.first_month
     return table.where(F.col("year") * 100 + F.col("month") >= y * 100 + m)
+
+
+# Reference SQL (DuckDB) for the merge and the refresh.
+_NEW_QUOTES = f"""
+new_quotes AS (
+  SELECT * FROM ({common.DEDUPE_RATES_SQL})
+  EXCEPT SELECT trade_date, base_currency, target_currency, exchange_rate FROM rate_history)
+"""
+
+QUOTE_UPSERT_SQL = f"""
+WITH {_NEW_QUOTES}
+SELECT trade_date, base_currency, target_currency, exchange_rate, year, month FROM rate_history
+UNION ALL
+SELECT *, CAST(year(trade_date) AS INTEGER), CAST(month(trade_date) AS INTEGER) FROM new_quotes
+"""
+
+PARTITION_REFRESH_SQL = f"""
+WITH {_NEW_QUOTES},
+merged AS (
+  SELECT trade_date, base_currency, target_currency, exchange_rate FROM rate_history
+  UNION ALL SELECT * FROM new_quotes),
+p AS ({common.rate_table_sql("SELECT * FROM merged")})
+SELECT * FROM p
+WHERE year * 100 + month >= (SELECT min(year(trade_date) * 100 + month(trade_date)) FROM new_quotes)
+"""

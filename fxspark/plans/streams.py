@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fxspark.plans import common
+from fxspark.plans import ingest as ingest_plans
 from fxspark.session import run_folder
 from fxspark.sources import tables
 from fxspark.streaming import ingest
@@ -47,3 +49,40 @@ def streaming_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest.read_changelog(spark, f"{out}/log", ["snapshot_file"]).select(
         "snapshot_file", "run_year", "run_month", "rows", "corrupt_rows", "bad_date_rows",
         "null_rate_rows", "zero_rate_rows")
+
+
+# Reference SQL (DuckDB) for the final state of each streaming query.
+INCREMENTAL_INGEST_SQL = f"""
+SELECT *, CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS INTEGER) AS month
+FROM ({common.DEDUPE_RATES_SQL})
+"""
+
+STREAMING_PAYLOAD_INGEST_SQL = ingest_plans.PAYLOAD_QUOTES_SQL
+
+STREAMING_MARKET_SNAPSHOT_SQL = """
+SELECT target_currency, trade_date, exchange_rate, snapshot_file FROM (
+  SELECT target_currency, CAST(date AS DATE) AS trade_date, exchange_rate, snapshot_file,
+    row_number() OVER (PARTITION BY target_currency
+                       ORDER BY CAST(date AS DATE) DESC, snapshot_file DESC, exchange_rate DESC) AS rn
+  FROM snapshot_quotes
+  WHERE _corrupt_record IS NULL AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+    AND try_cast(date AS DATE) IS NOT NULL
+    AND exchange_rate IS NOT NULL AND target_currency IS NOT NULL)
+WHERE rn = 1
+"""
+
+STREAMING_SNAPSHOT_COUNTS_SQL = """
+WITH t AS (
+  SELECT *, coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND try_cast(date AS DATE) IS NOT NULL, false) AS dated
+  FROM snapshot_quotes)
+SELECT snapshot_file, max({'y': run_year, 'm': run_month}).y AS run_year,
+  max({'y': run_year, 'm': run_month}).m AS run_month, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE _corrupt_record IS NOT NULL) AS BIGINT) AS corrupt_rows,
+  CAST(count(*) FILTER (WHERE _corrupt_record IS NULL AND NOT dated) AS BIGINT) AS bad_date_rows,
+  CAST(count(*) FILTER (WHERE _corrupt_record IS NULL AND dated AND exchange_rate IS NULL) AS BIGINT)
+    AS null_rate_rows,
+  CAST(count(*) FILTER (WHERE _corrupt_record IS NULL AND dated AND exchange_rate = 0) AS BIGINT)
+    AS zero_rate_rows
+FROM t GROUP BY snapshot_file
+"""

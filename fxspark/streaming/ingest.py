@@ -158,14 +158,22 @@ def market_snapshot_stream(stream: DataFrame, path: str, checkpoint: str) -> Str
 
 
 def snapshot_counts_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamRun:
-    """Keep per-file intake counts: rows, corrupt, undated, NULL-rate and zero-rate rows."""
+    """Keep per-file intake counts: rows, corrupt, undated, NULL-rate and zero-rate rows.
+
+    Should rows of one file disagree on its run year and month, the greatest
+    (year, month) pair is reported.
+    """
     reason = quality.bad_reason(stream)
     ok = reason.isNull()
-    counts = stream.groupBy("snapshot_file", "run_year", "run_month").agg(
+    counts = stream.groupBy("snapshot_file").agg(
+        F.max(F.struct("run_year", "run_month")).alias("run"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(reason == quality.REASON_CORRUPT).alias("corrupt_rows"),
         F.count_if(reason == quality.REASON_BAD_DATE).alias("bad_date_rows"),
         F.count_if(ok & F.col("exchange_rate").isNull()).alias("null_rate_rows"),
         F.count_if(ok & (F.col("exchange_rate") == 0)).alias("zero_rate_rows"),
     )
-    return _run_update(counts, path, checkpoint)
+    out = counts.select("snapshot_file", F.col("run.run_year").alias("run_year"),
+                        F.col("run.run_month").alias("run_month"), "rows", "corrupt_rows",
+                        "bad_date_rows", "null_rate_rows", "zero_rate_rows")
+    return _run_update(out, path, checkpoint)

@@ -24,12 +24,12 @@ def col(c: str | Column) -> Column:
 def iso_date(text: str | Column) -> Column:
     """The text as a DATE when it is a real calendar date written yyyy-MM-dd, else NULL.
 
-    The pattern check rejects forms the lenient cast would accept (single-digit
-    parts, time suffixes, spaces); the strict parser rejects impossible days
-    such as 2024-02-30.
+    The pattern check rejects forms the cast alone would accept (single-digit
+    parts, time suffixes, spaces); the cast rejects impossible days such as
+    2024-02-30.
     """
     t = col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def round_half_up(c: str | Column, digits: int | None) -> Column:

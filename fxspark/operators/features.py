@@ -16,9 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fxspark.functions.columns import calendar_columns, percent_change
-from fxspark.operators.quality import corrupt_split, typed_rates
-from fxspark.schemas import PROCESSED_COLUMNS, QUOTE_KEY
+from fxspark.functions.columns import calendar_columns, iso_date, percent_change
+from fxspark.schemas import CORRUPT_COLUMN, PROCESSED_COLUMNS, QUOTE_KEY
 
 SERIES_KEY = ("target_currency",)
 
@@ -89,11 +88,45 @@ def rate_table(deduped: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFram
     return add_calendar(add_series_features(deduped, keys)).select(*PROCESSED_COLUMNS)
 
 
-def processed_rates(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+RAW_QUOTE = ["date", "base_currency", "target_currency", "exchange_rate"]
+
+
+def distinct_quotes(raw: DataFrame, rows_seen: Observation | None = None,
+                    dates_seen: Observation | None = None) -> DataFrame:
+    """Deduplicated typed quotes straight from raw snapshot rows.
+
+    Replays are collapsed on the raw text first (a map-side partial
+    aggregate), and dates are validated and parsed only on the distinct rows
+    afterwards. A valid date has exactly one yyyy-MM-dd spelling, so this is
+    the same as typing every row and then deduplicating, at a fraction of the
+    parsing work. Corrupt rows and rows without a real date are dropped. The
+    optional observations collect, during the first action, the input and
+    corrupt row counts (``rows_seen``) and the undated and good row counts
+    (``dates_seen``).
+    """
+    rows = raw
+    has_corrupt = CORRUPT_COLUMN in raw.columns
+    if rows_seen is not None:
+        corrupt = F.col(CORRUPT_COLUMN).isNotNull() if has_corrupt else F.lit(False)
+        rows = rows.observe(rows_seen, F.count(F.lit(1)).alias("input_rows"),
+                            F.count_if(corrupt).alias("corrupt_rows"))
+    if has_corrupt:
+        rows = rows.where(F.col(CORRUPT_COLUMN).isNull())
+    grouped = rows.groupBy(*RAW_QUOTE).agg(F.count(F.lit(1)).alias("_rows"))
+    typed = grouped.withColumn("trade_date", iso_date("date"))
+    if dates_seen is not None:
+        dated = F.col("trade_date").isNotNull()
+        typed = typed.observe(
+            dates_seen,
+            F.coalesce(F.sum(F.when(~dated, F.col("_rows"))), F.lit(0)).alias("bad_date_rows"),
+            F.coalesce(F.sum(F.when(dated, F.col("_rows"))), F.lit(0)).alias("good_rows"),
+        )
+    return typed.where(F.col("trade_date").isNotNull()).select(*QUOTE_KEY)
+
+
+def processed_rates(raw: DataFrame) -> DataFrame:
     """The whole transform from raw snapshot rows to the published 13-column table.
 
-    Corrupt and undated rows are dropped (see ``corrupt_split``); pass an
-    ``Observation`` to collect the counts during the first action.
+    Corrupt and undated rows are dropped (``quality.corrupt_split`` lists them).
     """
-    good, _ = corrupt_split(raw, observation=observation)
-    return rate_table(dedupe_rates(typed_rates(good)))
+    return rate_table(distinct_quotes(raw))

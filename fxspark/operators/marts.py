@@ -92,20 +92,19 @@ def quarterly_performance(rates: DataFrame) -> DataFrame:
 def market_kpis(rates: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     """Headline tiles for the latest trade date: currencies, rows, share rising, data age.
 
-    The latest date is a scalar subquery, so the day's rows are selected
-    without joining the table to its own aggregate.
+    One pass: rows are summarised per trade date (one small row per date),
+    then the latest date's summary is picked by ``max_by``.
     """
-    latest = rates.select(F.max("trade_date")).scalar()
-    day = rates.where(F.col("trade_date") == latest)
-    out = day.agg(
+    per_day = rates.groupBy("trade_date").agg(
         F.count_distinct("target_currency").alias("currencies_quoted"),
         F.count(F.lit(1)).alias("rows_on_date"),
         F.count_if(F.col("daily_return") > 0).alias("rising"),
     )
-    return out.select(
-        latest.alias("latest_date"),
+    day = per_day.agg(F.max_by(F.struct(*per_day.columns), "trade_date").alias("d")).select("d.*")
+    return day.select(
+        F.col("trade_date").alias("latest_date"),
         "currencies_quoted",
         "rows_on_date",
         F.try_divide(F.col("rising"), F.col("rows_on_date").cast("double")).alias("positive_share"),
-        F.datediff(F.to_date(run_clock(run_ts)), latest).alias("days_since"),
+        F.datediff(F.to_date(run_clock(run_ts)), F.col("trade_date")).alias("days_since"),
     )

@@ -44,10 +44,9 @@ def publish_rate_table(raw: DataFrame, path: str, database: str = catalog.DEFAUL
     ``NoValidRowsError`` when no good row remains.
     """
     spark = raw.sparkSession
-    split_obs = Observation("quality")
-    good, bad = quality.corrupt_split(raw, observation=split_obs)
-    quality.require_rows(good, "valid snapshot rows")
-    base = features.dedupe_rates(quality.typed_rates(good))
+    rows_seen, dates_seen = Observation("rows"), Observation("dates")
+    base = features.distinct_quotes(raw, rows_seen, dates_seen)
+    quality.require_rows(base, "valid snapshot rows")
     built = features.add_calendar(features.add_series_features(base, keep_frame_counts=True))
     vol_obs = Observation("volatility")
     observed = built.observe(
@@ -58,9 +57,10 @@ def publish_rate_table(raw: DataFrame, path: str, database: str = catalog.DEFAUL
     )
     catalog.parquet_partitioned_write(observed.select(*PROCESSED_COLUMNS), path)
     if quarantine_path is not None:
+        _, bad = quality.corrupt_split(raw)
         bad.write.mode("overwrite").parquet(quarantine_path)
     name = catalog.catalog_register(spark, path, database, table)
-    report = PublishReport(name, path, dict(split_obs.get), dict(vol_obs.get))
+    report = PublishReport(name, path, {**rows_seen.get, **dates_seen.get}, dict(vol_obs.get))
     log.info("published %s", asdict(report))
     return report
 
@@ -101,7 +101,7 @@ def typed_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.dedupe_rates(typed_rates(spark, tables_dir))
+    return features.distinct_quotes(tables.snapshot_quotes(spark, tables_dir))
 
 
 def calendar_check(spark: SparkSession, tables_dir: str, lo: str = "2022-12-30",

@@ -205,11 +205,13 @@ def returns_pivot(frame: DataFrame, buckets: int = 16) -> DataFrame:
 
 
 def _zero_filled_moments(frame: DataFrame, buckets: int) -> DataFrame:
-    """Per ordered pair (currency1, currency2): D, S1, S2, shared product sum, constancy."""
+    """Per ordered pair (currency1, currency2): D, per-code sums S and sums of squares Q,
+    the product sum P over shared dates, and whether each column is constant."""
     cells = return_cells(frame)
     d = return_dates(frame).select(F.count(F.lit(1))).scalar()
     per_code = cells.groupBy("target_currency").agg(
         F.sum("daily_return").alias("S"),
+        F.sum(F.col("daily_return") * F.col("daily_return")).alias("Q"),
         F.count(F.lit(1)).alias("cnt"),
         F.min("daily_return").alias("lo"),
         F.max("daily_return").alias("hi"),
@@ -221,20 +223,20 @@ def _zero_filled_moments(frame: DataFrame, buckets: int) -> DataFrame:
     )
     a, b = cells.alias("a"), cells.alias("b")
     products = (a.join(b, (F.col("a.trade_date") == F.col("b.trade_date"))
-                       & (F.col("a.target_currency") <= F.col("b.target_currency")))
+                       & (F.col("a.target_currency") < F.col("b.target_currency")))
                 .groupBy(F.col("a.target_currency").alias("currency1"),
                          F.col("b.target_currency").alias("currency2"))
                 .agg(F.sum(F.col("a.daily_return") * F.col("b.daily_return")).alias("P")))
     mirrored = products.unionByName(
-        products.where(F.col("currency1") != F.col("currency2"))
-        .select(F.col("currency2").alias("currency1"), F.col("currency1").alias("currency2"), "P"))
+        products.select(F.col("currency2").alias("currency1"), F.col("currency1").alias("currency2"), "P"))
     c1 = per_code.select(F.col("target_currency").alias("currency1"), F.col("S").alias("S1"),
-                         F.col("constant").alias("const1"), "D")
+                         F.col("Q").alias("Q1"), F.col("constant").alias("const1"), "D")
     c2 = per_code.select(F.col("target_currency").alias("currency2"), F.col("S").alias("S2"),
-                         F.col("constant").alias("const2"))
+                         F.col("Q").alias("Q2"), F.col("constant").alias("const2"))
     grid = all_pairs(c1, c2, buckets)
-    return grid.join(mirrored, ["currency1", "currency2"], "left").withColumn(
-        "P", F.coalesce("P", F.lit(0.0)))
+    diagonal = F.col("currency1") == F.col("currency2")
+    return (grid.join(mirrored, ["currency1", "currency2"], "left")
+            .withColumn("P", F.when(diagonal, F.col("Q1")).otherwise(F.coalesce("P", F.lit(0.0)))))
 
 
 def covariance_matrix(frame: DataFrame, buckets: int = 16) -> DataFrame:
@@ -256,16 +258,9 @@ def correlation_matrix(frame: DataFrame, buckets: int = 16) -> DataFrame:
     """
     m = _zero_filled_moments(frame, buckets)
     d = F.col("D").cast("double")
-
-    def cov(p: Column, s1: Column, s2: Column) -> Column:
-        return p - s1 * s2 / d
-
-    diag = m.where(F.col("currency1") == F.col("currency2")).select(
-        F.col("currency1").alias("code"), cov(F.col("P"), F.col("S1"), F.col("S2")).alias("var"))
-    v1 = diag.select(F.col("code").alias("currency1"), F.col("var").alias("var1"))
-    v2 = diag.select(F.col("code").alias("currency2"), F.col("var").alias("var2"))
-    joined = m.join(v1, "currency1").join(v2, "currency2")
-    r = F.when((F.col("D") >= 2) & ~F.col("const1") & ~F.col("const2")
-               & (F.col("var1") > 0) & (F.col("var2") > 0),
-               cov(F.col("P"), F.col("S1"), F.col("S2")) / F.sqrt(F.col("var1") * F.col("var2")))
-    return joined.select("currency1", "currency2", r.alias("correlation"))
+    cov = F.col("P") - F.col("S1") * F.col("S2") / d
+    var1 = F.col("Q1") - F.col("S1") * F.col("S1") / d
+    var2 = F.col("Q2") - F.col("S2") * F.col("S2") / d
+    r = F.when((F.col("D") >= 2) & ~F.col("const1") & ~F.col("const2") & (var1 > 0) & (var2 > 0),
+               cov / F.sqrt(var1 * var2))
+    return m.select("currency1", "currency2", r.alias("correlation"))

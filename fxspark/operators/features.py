@@ -113,7 +113,9 @@ def distinct_quotes(raw: DataFrame, rows_seen: Observation | None = None,
     if has_corrupt:
         rows = rows.where(F.col(CORRUPT_COLUMN).isNull())
     grouped = rows.groupBy(*RAW_QUOTE).agg(F.count(F.lit(1)).alias("_rows"))
-    typed = grouped.withColumn("trade_date", iso_date("date"))
+    # Tying the parse to the aggregate's output keeps the optimizer from
+    # pushing the date check below the aggregate, onto every raw row.
+    typed = grouped.withColumn("trade_date", F.when(F.col("_rows") > 0, iso_date("date")))
     if dates_seen is not None:
         dated = F.col("trade_date").isNotNull()
         typed = typed.observe(

@@ -130,7 +130,7 @@ def snapshot_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.approx_distinct_quotes(typed_rates(spark, tables_dir))
+    return audit.approx_distinct_quotes(tables.snapshot_quotes(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) for the ETL and audit queries.

@@ -124,3 +124,18 @@ def run_clock(run_ts: dt.datetime | str) -> Column:
             run_ts = run_ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
         run_ts = run_ts.isoformat(sep=" ")
     return F.lit(str(run_ts)).cast("timestamp_ntz")
+
+
+def latest_run(year: str = "run_year", month: str = "run_month") -> Column:
+    """Aggregate: the greatest (year, month) pair, encoded as year * 100 + month.
+
+    An integer maximum keeps the aggregation on the fast hash-based path; a
+    maximum over a struct would force a sort-based aggregate.
+    """
+    return F.max(col(year) * 100 + col(month))
+
+
+def run_parts(encoded: str | Column) -> list[Column]:
+    """Split a ``latest_run`` value back into run_year and run_month columns."""
+    e = col(encoded)
+    return [(e / 100).cast("int").alias("run_year"), (e % 100).cast("int").alias("run_month")]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fxspark.functions.columns import iso_date
+from fxspark.functions.columns import iso_date, latest_run, run_parts
 from fxspark.operators import quality
 from fxspark.schemas import QUOTE_KEY
 from fxspark.sources.payloads import DEFAULT_START, payload_flatten
@@ -166,14 +166,13 @@ def snapshot_counts_stream(stream: DataFrame, path: str, checkpoint: str) -> Str
     reason = quality.bad_reason(stream)
     ok = reason.isNull()
     counts = stream.groupBy("snapshot_file").agg(
-        F.max(F.struct("run_year", "run_month")).alias("run"),
+        latest_run().alias("run"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(reason == quality.REASON_CORRUPT).alias("corrupt_rows"),
         F.count_if(reason == quality.REASON_BAD_DATE).alias("bad_date_rows"),
         F.count_if(ok & F.col("exchange_rate").isNull()).alias("null_rate_rows"),
         F.count_if(ok & (F.col("exchange_rate") == 0)).alias("zero_rate_rows"),
     )
-    out = counts.select("snapshot_file", F.col("run.run_year").alias("run_year"),
-                        F.col("run.run_month").alias("run_month"), "rows", "corrupt_rows",
+    out = counts.select("snapshot_file", *run_parts("run"), "rows", "corrupt_rows",
                         "bad_date_rows", "null_rate_rows", "zero_rate_rows")
     return _run_update(out, path, checkpoint)

@@ -108,3 +108,62 @@ def market_kpis(rates: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
         F.try_divide(F.col("rising"), F.col("rows_on_date").cast("double")).alias("positive_share"),
         F.datediff(F.to_date(run_clock(run_ts)), F.col("trade_date")).alias("days_since"),
     )
+
+
+def max_drawdown(rates: DataFrame) -> DataFrame:
+    """Worst peak-to-trough fall of each currency's quote, in percent.
+
+    Per non-NULL code in series order: the running peak is the highest rate so
+    far (earliest date on ties); drawdown = (rate / peak - 1) * 100; the
+    trough is the row with the lowest drawdown (earliest on ties). Rows with a
+    NULL rate are skipped; a series whose peak is not positive has no row.
+    One window pass over the series' existing partitioning plus one aggregate.
+    """
+    rows = rates.where(F.col("target_currency").isNotNull() & F.col("exchange_rate").isNotNull())
+    running = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = F.datediff("trade_date", F.lit("1970-01-01").cast("date"))
+    peak = F.max(F.struct(F.col("exchange_rate").alias("rate"), (-days).alias("neg_day"))).over(running)
+    marked = rows.withColumn("_peak", peak).where(F.col("_peak.rate") > 0)
+    drawdown = (F.col("exchange_rate") / F.col("_peak.rate") - 1.0) * 100.0
+    scored = marked.withColumn("_dd", drawdown)
+    order = F.struct(F.col("_dd"), F.col("trade_date"), F.col("exchange_rate"), F.col("base_currency"))
+    worst = scored.groupBy("target_currency").agg(
+        F.min_by(F.struct("_dd", "trade_date", "exchange_rate", "_peak"), order).alias("w"))
+    return worst.select(
+        "target_currency",
+        F.col("w._dd").alias("max_drawdown_percent"),
+        F.date_add(F.lit("1970-01-01").cast("date"), -F.col("w._peak.neg_day")).alias("peak_date"),
+        F.col("w._peak.rate").alias("peak_rate"),
+        F.col("w.trade_date").alias("trough_date"),
+        F.col("w.exchange_rate").alias("trough_rate"),
+    )
+
+
+def cross_rates(rates: DataFrame, new_base: str = "USD") -> DataFrame:
+    """Quotes re-based on ``new_base`` through same-day quotes of the same original base.
+
+    Each (trade_date, base, target) is first reduced to one rate, the largest
+    non-NULL one (the last in series order when a quote was revised). Then
+    rate(new_base -> X) = rate(base -> X) / rate(base -> new_base), and the
+    original base itself appears as 1 / rate(base -> new_base). The join is on
+    (trade_date, base_currency), one pivot row per key, so no key gathers more
+    than one day's quotes.
+    """
+    daily = (rates.where(F.col("target_currency").isNotNull() & F.col("exchange_rate").isNotNull())
+             .groupBy("trade_date", "base_currency", "target_currency")
+             .agg(F.max("exchange_rate").alias("exchange_rate")))
+    pivot = (daily.where(F.col("target_currency") == new_base)
+             .select("trade_date", "base_currency", F.col("exchange_rate").alias("pivot_rate"))
+             .where(F.col("pivot_rate") != 0))
+    others = (daily.where(F.col("target_currency") != new_base)
+              .join(pivot, ["trade_date", "base_currency"])
+              .select("trade_date", "target_currency",
+                      (F.col("exchange_rate") / F.col("pivot_rate")).alias("exchange_rate"),
+                      F.col("base_currency").alias("via_currency")))
+    base_row = pivot.where(F.col("base_currency").isNotNull()).select(
+        "trade_date", F.col("base_currency").alias("target_currency"),
+        (F.lit(1.0) / F.col("pivot_rate")).alias("exchange_rate"),
+        F.col("base_currency").alias("via_currency"))
+    return others.unionByName(base_row).select(
+        "trade_date", F.lit(new_base).alias("base_currency"), "target_currency", "exchange_rate",
+        "via_currency")

@@ -120,3 +120,47 @@ comp AS (SELECT node, min(other) AS cluster FROM reach GROUP BY node)
 SELECT node AS target_currency, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_size
 FROM comp
 """, recursive=True)
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.max_drawdown(common.rates(spark, tables_dir))
+
+
+def cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.cross_rates(common.rates(spark, tables_dir))
+
+
+MAX_DRAWDOWN_SQL = common.over_rates(f"""
+, p AS (
+  SELECT target_currency, trade_date, exchange_rate, base_currency,
+    max({{'rate': exchange_rate, 'neg_day': -(trade_date - DATE '1970-01-01')}}) OVER (
+      PARTITION BY target_currency ORDER BY {_ORDER}
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM r WHERE target_currency IS NOT NULL AND exchange_rate IS NOT NULL),
+d AS (
+  SELECT *, (exchange_rate / peak.rate - 1.0) * 100.0 AS dd,
+    row_number() OVER (PARTITION BY target_currency
+      ORDER BY (exchange_rate / peak.rate - 1.0) * 100.0, {_ORDER}) AS rn
+  FROM p WHERE peak.rate > 0)
+SELECT target_currency, dd AS max_drawdown_percent,
+  CAST(DATE '1970-01-01' + CAST(-peak.neg_day AS INTEGER) AS DATE) AS peak_date,
+  peak.rate AS peak_rate, trade_date AS trough_date, exchange_rate AS trough_rate
+FROM d WHERE rn = 1
+""")
+
+CROSS_RATES_SQL = common.over_rates("""
+, daily AS (
+  SELECT trade_date, base_currency, target_currency, max(exchange_rate) AS exchange_rate
+  FROM r WHERE target_currency IS NOT NULL AND exchange_rate IS NOT NULL
+  GROUP BY trade_date, base_currency, target_currency),
+pv AS (
+  SELECT trade_date, base_currency, exchange_rate AS pivot_rate FROM daily
+  WHERE target_currency = 'USD' AND exchange_rate <> 0)
+SELECT d.trade_date, 'USD' AS base_currency, d.target_currency,
+  d.exchange_rate / p.pivot_rate AS exchange_rate, d.base_currency AS via_currency
+FROM daily d JOIN pv p ON d.trade_date = p.trade_date AND d.base_currency = p.base_currency
+WHERE d.target_currency <> 'USD'
+UNION ALL
+SELECT trade_date, 'USD', base_currency, 1.0 / pivot_rate, base_currency FROM pv
+WHERE base_currency IS NOT NULL
+""")

@@ -197,3 +197,19 @@ def test_sharpe_definition(spark):
     sd = math.sqrt(sum((x - mean) ** 2 for x in rets) / 3)
     assert rr.mean_return == approx(mean)
     assert rr.sharpe_ratio == approx(mean / sd)
+
+
+def test_max_drawdown(spark):
+    from fxspark.operators import marts
+    r = features.processed_rates(snapshot_rows(spark, {"USD": [100.0, 120.0, 90.0, 130.0, 65.0, 70.0]}))
+    d = marts.max_drawdown(r).first()
+    days = weekdays(dt.date(2023, 1, 2), 6)
+    assert d.max_drawdown_percent == approx(-50.0)
+    assert (d.peak_rate, d.peak_date, d.trough_rate, d.trough_date) == (130.0, days[3], 65.0, days[4])
+
+
+def test_cross_rates(spark):
+    from fxspark.operators import marts
+    r = features.processed_rates(snapshot_rows(spark, {"USD": [1.1], "JPY": [140.0]}))
+    got = {x.target_currency: x.exchange_rate for x in marts.cross_rates(r, "USD").collect()}
+    assert got == {"JPY": approx(140.0 / 1.1), "EUR": approx(1 / 1.1)}

@@ -14,8 +14,10 @@ are counted exactly as a row-level self-join would count them.
   (date, label), then join labels on date: G^2 x D small rows instead of
   K^2 x D row pairs.
 * Pair correlations and the zero-filled matrices need one value per currency
-  pair, so they join cells of equal date; that output is quadratic in the
-  number of currencies by definition. Pass a watchlist of codes to bound it.
+  pair. They sum cell products as a blocked Gramian over (date block, code
+  tile) groups of bounded size, never joining all currencies of a date with
+  each other. The output is quadratic in the number of currencies by
+  definition; pass a watchlist of codes to bound it.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from fxspark import lookups
 from fxspark.functions.columns import label_lookup, pearson_from_moments, round_half_up, strength_band
+from fxspark.operators.pairwise import pair_sums
 
 
 def cell_moments(rates: DataFrame, key: str = "target_currency",
@@ -114,30 +117,16 @@ def group_correlation(rates: DataFrame,
 def pair_moments(rates: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """Per currency pair (currency1 < currency2) with a shared date: pair count and moments.
 
-    The join is on trade_date between pre-aggregated cells, so each currency
-    contributes one row per date whatever the number of repeated rows.
+    Cells are pre-aggregated per (date, currency), so repeated rows never
+    multiply rows, and the pairs are summed as a blocked Gramian (see
+    ``pairwise.pair_sums``) rather than by joining every currency of a date
+    with every other.
     """
     rows = rates.where(F.col("target_currency").isNotNull())
     if codes is not None:
         rows = rows.where(F.col("target_currency").isin(*codes))
-    cells = cell_moments(rows)
-    a, b = cells.alias("a"), cells.alias("b")
-    joined = a.join(b, (F.col("a.trade_date") == F.col("b.trade_date"))
-                    & (F.col("a.target_currency") < F.col("b.target_currency")))
-
-    def ab(x: str, y: str) -> Column:
-        return F.col(f"a.{x}") * F.col(f"b.{y}")
-
-    return joined.groupBy(F.col("a.target_currency").alias("currency1"),
-                          F.col("b.target_currency").alias("currency2")).agg(
-        F.sum(ab("c", "c")).alias("overlapping_days"),
-        F.sum(ab("v", "v")).alias("n"),
-        F.sum(ab("s", "v")).alias("sx"),
-        F.sum(ab("v", "s")).alias("sy"),
-        F.sum(ab("q", "v")).alias("sxx"),
-        F.sum(ab("v", "q")).alias("syy"),
-        F.sum(ab("s", "s")).alias("sxy"),
-    )
+    sums = pair_sums(cell_moments(rows))
+    return sums.withColumnRenamed("pairs", "overlapping_days")
 
 
 def pair_correlations(rates: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
@@ -221,12 +210,10 @@ def _zero_filled_moments(frame: DataFrame, buckets: int) -> DataFrame:
         F.when(F.col("cnt") == F.col("D"), F.col("lo") == F.col("hi"))
         .otherwise((F.col("lo") == 0) & (F.col("hi") == 0)),
     )
-    a, b = cells.alias("a"), cells.alias("b")
-    products = (a.join(b, (F.col("a.trade_date") == F.col("b.trade_date"))
-                       & (F.col("a.target_currency") < F.col("b.target_currency")))
-                .groupBy(F.col("a.target_currency").alias("currency1"),
-                         F.col("b.target_currency").alias("currency2"))
-                .agg(F.sum(F.col("a.daily_return") * F.col("b.daily_return")).alias("P")))
+    unit = cells.select("trade_date", "target_currency", F.lit(1).alias("c"), F.lit(1).alias("v"),
+                        F.col("daily_return").alias("s"),
+                        (F.col("daily_return") * F.col("daily_return")).alias("q"))
+    products = pair_sums(unit).select("currency1", "currency2", F.col("sxy").alias("P"))
     mirrored = products.unionByName(
         products.select(F.col("currency2").alias("currency1"), F.col("currency1").alias("currency2"), "P"))
     c1 = per_code.select(F.col("target_currency").alias("currency1"), F.col("S").alias("S1"),

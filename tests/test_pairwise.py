@@ -32,7 +32,7 @@ def brute_force(rates):
                  s(x * y).alias("sxy")))
 
 
-@pytest.mark.parametrize("tiles,block_days", [(1, 32), (3, 7), (7, 1)])
+@pytest.mark.parametrize("tiles,block_days", [(1, 32), (3, 7), (5, 3)])
 def test_blocked_sums_match_row_pairs(spark, odd, tiles, block_days):
     rates = common.rates(spark, odd).where(F.col("trade_date") < F.lit("2023-04-01").cast("date"))
     got = pair_sums(cell_moments(rates.where(F.col("target_currency").isNotNull())),

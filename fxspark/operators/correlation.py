@@ -193,7 +193,7 @@ def returns_pivot(frame: DataFrame, buckets: int = 16) -> DataFrame:
                     F.coalesce("daily_return", F.lit(0.0)).alias("daily_return")))
 
 
-def _zero_filled_moments(frame: DataFrame, buckets: int) -> DataFrame:
+def zero_filled_moments(frame: DataFrame, buckets: int = 16) -> DataFrame:
     """Per ordered pair (currency1, currency2): D, per-code sums S and sums of squares Q,
     the product sum P over shared dates, and whether each column is constant."""
     cells = return_cells(frame)
@@ -226,16 +226,31 @@ def _zero_filled_moments(frame: DataFrame, buckets: int) -> DataFrame:
             .withColumn("P", F.when(diagonal, F.col("Q1")).otherwise(F.coalesce("P", F.lit(0.0)))))
 
 
+def covariance_from_moments(m: DataFrame) -> DataFrame:
+    """Covariance matrix in long form from ``zero_filled_moments``."""
+    d = F.col("D").cast("double")
+    cov = F.when(F.col("D") >= 2, (F.col("P") - F.col("S1") * F.col("S2") / d) / (d - 1))
+    return m.select("currency1", "currency2", cov.alias("covariance"))
+
+
+def correlation_from_moments(m: DataFrame) -> DataFrame:
+    """Correlation matrix in long form from ``zero_filled_moments``."""
+    d = F.col("D").cast("double")
+    cov = F.col("P") - F.col("S1") * F.col("S2") / d
+    var1 = F.col("Q1") - F.col("S1") * F.col("S1") / d
+    var2 = F.col("Q2") - F.col("S2") * F.col("S2") / d
+    r = F.when((F.col("D") >= 2) & ~F.col("const1") & ~F.col("const2") & (var1 > 0) & (var2 > 0),
+               cov / F.sqrt(var1 * var2))
+    return m.select("currency1", "currency2", r.alias("correlation"))
+
+
 def covariance_matrix(frame: DataFrame, buckets: int = 16) -> DataFrame:
     """Sample covariance of zero-filled returns for every ordered currency pair.
 
     cov(i, j) = (sum over shared dates of x_i x_j - S_i S_j / D) / (D - 1):
     zeros add nothing to the product sum, so no dense grid is built.
     """
-    m = _zero_filled_moments(frame, buckets)
-    d = F.col("D").cast("double")
-    cov = F.when(F.col("D") >= 2, (F.col("P") - F.col("S1") * F.col("S2") / d) / (d - 1))
-    return m.select("currency1", "currency2", cov.alias("covariance"))
+    return covariance_from_moments(zero_filled_moments(frame, buckets))
 
 
 def correlation_matrix(frame: DataFrame, buckets: int = 16) -> DataFrame:
@@ -243,11 +258,4 @@ def correlation_matrix(frame: DataFrame, buckets: int = 16) -> DataFrame:
 
     NULL when either column is constant or fewer than two dates exist.
     """
-    m = _zero_filled_moments(frame, buckets)
-    d = F.col("D").cast("double")
-    cov = F.col("P") - F.col("S1") * F.col("S2") / d
-    var1 = F.col("Q1") - F.col("S1") * F.col("S1") / d
-    var2 = F.col("Q2") - F.col("S2") * F.col("S2") / d
-    r = F.when((F.col("D") >= 2) & ~F.col("const1") & ~F.col("const2") & (var1 > 0) & (var2 > 0),
-               cov / F.sqrt(var1 * var2))
-    return m.select("currency1", "currency2", r.alias("correlation"))
+    return correlation_from_moments(zero_filled_moments(frame, buckets))

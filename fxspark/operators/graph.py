@@ -2,41 +2,46 @@
 
 Label propagation: every node starts with its own code as label and takes the
 smallest label among itself and its neighbours until nothing changes. Each
-round is one join and one aggregation; the label table is checkpointed to
-the session's checkpoint folder every round, so the plan does not grow with
-the number of rounds and a lost executor only costs the current round.
+round is one join and one aggregation written as a table in the session's
+shared folder, which cuts the lineage (a lost executor costs only the current
+round) and collects the number of changed labels during the same write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fxspark.operators.correlation import pair_correlations
-from fxspark.session import shared_root
+from fxspark.session import run_folder
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the smallest node of the node's component."""
     spark = edges.sparkSession
-    shared_root(spark)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .distinct()
-            .checkpoint())
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
+    root = run_folder(spark, "components")
+    (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+     .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
+     .distinct().write.parquet(f"{root}/edges"))
+    both = spark.read.parquet(f"{root}/edges")
+    both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")) \
+        .write.parquet(f"{root}/labels-0")
+    labels = spark.read.parquet(f"{root}/labels-0")
+    step = 0
     while True:
         proposals = (both.join(labels, both["a"] == labels["node"])
-                     .select(F.col("b").alias("node"), F.col("label")))
-        updated = (labels.unionByName(proposals).groupBy("node")
-                   .agg(F.min("label").alias("label"))
-                   .checkpoint())
-        changed = (updated.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels.select(F.col("node"), F.col("label").alias("component"))
+                     .select(F.col("b").alias("node"), F.col("label"), F.lit(False).alias("own")))
+        candidates = labels.withColumn("own", F.lit(True)).unionByName(proposals)
+        updated = candidates.groupBy("node").agg(
+            F.min("label").alias("label"),
+            F.min(F.when(F.col("own"), F.col("label"))).alias("_old"))
+        seen = Observation(f"changed-{step}")
+        step += 1
+        (updated.observe(seen, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
+         .drop("_old").write.parquet(f"{root}/labels-{step}"))
+        labels = spark.read.parquet(f"{root}/labels-{step}")
+        if seen.get["changed"] == 0:
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def correlation_clusters(rates: DataFrame, threshold: float = 0.8, min_overlap: int = 50,

@@ -82,8 +82,9 @@ def run_statistics_report(spark: SparkSession, table: str, out: str,
 
     Reads the table from ``since`` on (the year predicate prunes partitions),
     forward-fills volatility with the NULL counts observed on the way, keeps
-    the frame in memory and on disk for the seven exports, and writes the two
-    matrices wide with a row-label column. Returns the report's headline row.
+    the frame in memory and on disk for the seven exports, computes the pair
+    moments behind both matrices once (written next to the exports), and writes
+    the two matrices wide with a row-label column. Returns the report's headline row.
     """
     scanned = catalog.analysis_scan(spark.table(table), since)
     obs = Observation("volatility_fill")
@@ -94,8 +95,10 @@ def run_statistics_report(spark: SparkSession, table: str, out: str,
         frame = f.select(*ANALYSIS_COLUMNS)
         ranking = statistics.volatility_ranking(frame)
         performance = statistics.performance_metrics(f)
-        corr = correlation.correlation_matrix(frame)
-        cov = correlation.covariance_matrix(frame)
+        correlation.zero_filled_moments(frame).write.parquet(f"{out}/_pair_moments")
+        moments = spark.read.parquet(f"{out}/_pair_moments")
+        corr = correlation.correlation_from_moments(moments)
+        cov = correlation.covariance_from_moments(moments)
         outputs = {
             "summary_statistics": statistics.stats_summary(frame),
             "correlation_matrix": pivot_wide(corr, "currency1", "currency2", "correlation"),

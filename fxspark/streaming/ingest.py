@@ -35,10 +35,11 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 @dataclass
 class StreamRun:
-    """Rows read and written by one run of a streaming load."""
+    """Rows read by one run of a streaming load, its micro-batches and quarantined rows."""
 
     input_rows: int
     batches: int
+    quarantined: dict | None = None
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
@@ -68,13 +69,21 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def _run(queries: Sequence[StreamingQuery]) -> StreamRun:
+    """Wait for each query to consume the available input; report the first query's
+    input rows and batches, and the quarantine counts observed by the others."""
     rows = batches = 0
-    for q in queries:
+    quarantined: dict[str, int] = {}
+    for i, q in enumerate(queries):
         q.awaitTermination()
         for p in q.recentProgress:
-            rows += p.numInputRows if q is queries[0] else 0
-            batches += 1 if q is queries[0] else 0
-    return StreamRun(rows, batches)
+            if i == 0:
+                rows += p.numInputRows
+                batches += 1
+            metrics = p.observedMetrics.get("quarantine")
+            if metrics is not None:
+                for name, value in metrics.asDict().items():
+                    quarantined[name] = quarantined.get(name, 0) + (value or 0)
+    return StreamRun(rows, batches, quarantined if len(queries) > 1 else None)
 
 
 def incremental_ingest(stream: DataFrame, out_path: str, checkpoint: str,
@@ -96,7 +105,11 @@ def incremental_ingest(stream: DataFrame, out_path: str, checkpoint: str,
                .option("path", out_path).option("checkpointLocation", f"{checkpoint}/quotes")
                .trigger(availableNow=True).start()]
     if quarantine_path is not None:
-        started.append(tagged.where(F.col("reason").isNotNull()).writeStream.format("parquet")
+        bad = tagged.where(F.col("reason").isNotNull()).observe(
+            "quarantine",
+            F.count_if(F.col("reason") == quality.REASON_CORRUPT).alias("corrupt_rows"),
+            F.count_if(F.col("reason") == quality.REASON_BAD_DATE).alias("bad_date_rows"))
+        started.append(bad.writeStream.format("parquet")
                        .option("path", quarantine_path)
                        .option("checkpointLocation", f"{checkpoint}/quarantine")
                        .trigger(availableNow=True).start())

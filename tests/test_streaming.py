@@ -72,3 +72,14 @@ def test_market_snapshot_ignores_late_old_dates(spark, sf001, tmp_path):
             .groupBy("target_currency")
             .agg(F.max(F.struct(quality.iso_date("date").alias("d"), "snapshot_file")).alias("m")))
     assert got == {r.target_currency: (r.m.d, r.m.snapshot_file) for r in want.collect()}
+
+
+def test_incremental_ingest_counts_quarantined_rows(spark, sf001, tmp_path):
+    src = tables.snapshot_quotes(spark, sf001)
+    run = ingest.incremental_ingest(
+        ingest.file_stream(spark, tables.table_path(sf001, tables.SNAPSHOT_QUOTES), SNAPSHOT_QUOTES),
+        str(tmp_path / "out"), str(tmp_path / "ckpt"), quarantine_path=str(tmp_path / "bad"))
+    counts = quality.split_counts(src).first()
+    assert run.quarantined == {"corrupt_rows": counts.corrupt_rows,
+                               "bad_date_rows": counts.bad_date_rows}
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == counts.bad_rows

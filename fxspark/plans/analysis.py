@@ -45,7 +45,7 @@ def currency_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.currency_regions(common.rates(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, over the stored tables as views) for the queries above.
+# Expected results of the queries above as DuckDB SQL over the stored tables (as views).
 # Correlations here use the plain row-pair self-join, an independent check of
 # the moment-based Spark plans.
 _REGION = common.sql_label("{t}.target_currency", lookups.REGIONS)

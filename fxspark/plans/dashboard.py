@@ -37,7 +37,7 @@ def correlation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.correlation_clusters(common.rates(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the dashboard queries.
+# Expected results of the dashboard queries as DuckDB SQL.
 _ORDER = common.SERIES_ORDER_SQL
 _ORDER_DESC = "trade_date DESC, exchange_rate DESC NULLS LAST, base_currency DESC NULLS LAST"
 

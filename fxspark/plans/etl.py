@@ -133,7 +133,7 @@ def approx_distinct_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.approx_distinct_quotes(tables.snapshot_quotes(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the ETL and audit queries.
+# Expected results of the ETL and audit queries as DuckDB SQL.
 _GOOD_DATE = ("coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
               "AND try_cast(date AS DATE) IS NOT NULL, false)")
 _GOOD = f"(_corrupt_record IS NULL AND {_GOOD_DATE})"

@@ -46,7 +46,7 @@ def partition_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.where(F.col("year") * 100 + F.col("month") >= y * 100 + m)
 
 
-# Reference SQL (DuckDB) for the merge and the refresh.
+# Expected results of the merge and the refresh as DuckDB SQL.
 _NEW_QUOTES = f"""
 new_quotes AS (
   SELECT * FROM ({common.DEDUPE_RATES_SQL})

@@ -128,7 +128,7 @@ def eda_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_statistics_report(spark, report.table, f"{out}/exports")
 
 
-# Reference SQL (DuckDB) for the statistics queries. The zero-filled matrices
+# Expected results of the statistics queries as DuckDB SQL. The zero-filled matrices
 # are computed over the explicit dense grid, an independent check of the
 # moment formulas used by the Spark plans.
 _ORDER = common.SERIES_ORDER_SQL

@@ -51,7 +51,7 @@ def streaming_snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame
         "null_rate_rows", "zero_rate_rows")
 
 
-# Reference SQL (DuckDB) for the final state of each streaming query.
+# Expected results of the final state of each streaming query as DuckDB SQL.
 INCREMENTAL_INGEST_SQL = f"""
 SELECT *, CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS INTEGER) AS month
 FROM ({common.DEDUPE_RATES_SQL})

@@ -9,7 +9,7 @@ from fxspark.operators.correlation import cell_moments
 from fxspark.operators.pairwise import SUMS, pair_sums
 from fxspark.plans import common
 
-from oracle import compare, spark_rows
+from duckdb_compare import compare, spark_rows
 
 
 def brute_force(rates):

@@ -15,7 +15,7 @@ from fxspark.schemas import PROCESSED_COLUMNS
 from fxspark.sources import catalog, payloads, snapshots, tables
 from fxspark.sources.ingest import raw_snapshot_write
 
-from oracle import compare, duckdb_result, rows_of, spark_rows
+from duckdb_compare import compare, duckdb_result, rows_of, spark_rows
 
 
 def test_payload_ingest_reads_back_as_flattened_rows(spark, sf001, tmp_path):

@@ -45,8 +45,11 @@ def publish_rate_table(raw: DataFrame, path: str, database: str = catalog.DEFAUL
     """
     spark = raw.sparkSession
     rows_seen, dates_seen = Observation("rows"), Observation("dates")
+    # Emptiness is tested on raw rows: the scan stops at the first good row
+    # instead of running the whole deduplication an extra time.
+    good, _ = quality.corrupt_split(raw)
+    quality.require_rows(good, "valid snapshot rows")
     base = features.distinct_quotes(raw, rows_seen, dates_seen)
-    quality.require_rows(base, "valid snapshot rows")
     built = features.add_calendar(features.add_series_features(base, keep_frame_counts=True))
     vol_obs = Observation("volatility")
     observed = built.observe(

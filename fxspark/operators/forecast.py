@@ -110,13 +110,15 @@ def forecast_weight_fit(frame: DataFrame, fixed_weight: float = 0.7, short: int
     w = F.when(denom != 0, F.sum((F.col("y") - F.col("a")) * d).over(per) / denom)
     scored = pts.withColumn("w", w)
 
-    def sq_err(weight: Column) -> Column:
-        e = F.col("y") - (weight * F.col("c") + (F.lit(1.0) - weight) * F.col("a"))
+    def sq_err(weight: Column, rest: Column) -> Column:
+        e = F.col("y") - (weight * F.col("c") + rest * F.col("a"))
         return e * e
 
+    fitted = sq_err(F.col("w"), F.lit(1.0) - F.col("w"))
+    fixed = sq_err(F.lit(fixed_weight), F.lit(_complement(fixed_weight)))
     return scored.groupBy("currency").agg(
         F.count(F.lit(1)).alias("points"),
         F.first("w").alias("weight"),
-        F.sqrt(F.avg(sq_err(F.col("w")))).alias("rmse_fitted"),
-        F.sqrt(F.avg(sq_err(F.lit(fixed_weight)))).alias("rmse_fixed"),
+        F.sqrt(F.avg(fitted)).alias("rmse_fitted"),
+        F.sqrt(F.avg(fixed)).alias("rmse_fixed"),
     )

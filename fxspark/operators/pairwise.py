@@ -92,18 +92,24 @@ def pair_sums(cells: DataFrame, key: str = "target_currency", block_days: int =
         F.floor(days / block_days).alias("_block"),
         F.pmod(F.xxhash64(key), F.lit(tiles)).cast("int").alias("_tile"),
     )
-    other = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
-    spread = tagged.select("*", other.alias("_other"))
-    routed = spread.select(
+    # A cell of tile t meets every tile u in group (min(t, u), max(t, u)), on the
+    # left side when t <= u; in its own tile's group it plays both sides. One
+    # explode of that route list keeps a single pass over the cells.
+    t = F.col("_tile")
+
+    def route(u, side):
+        return F.struct(F.least(t, u).alias("t1"), F.greatest(t, u).alias("t2"),
+                        side.alias("side"), (t == u).alias("same"))
+
+    routes = F.concat(
+        F.transform(F.sequence(F.lit(0), F.lit(tiles - 1)),
+                    lambda u: route(u, F.when(t <= u, 0).otherwise(1))),
+        F.array(route(t, F.lit(1))))
+    groups = tagged.select("trade_date", "code", "c", "v", "s", "q", "_block",
+                           F.explode(routes).alias("r")).select(
         "trade_date", "code", "c", "v", "s", "q", "_block",
-        F.least("_tile", "_other").alias("_t1"), F.greatest("_tile", "_other").alias("_t2"),
-        F.when(F.col("_tile") <= F.col("_other"), 0).otherwise(1).alias("_side"),
-        (F.col("_tile") == F.col("_other")).alias("_same"),
-    )
-    # A cell of tile t meets tile u in group (min, max); inside a same-tile group
-    # it plays both sides.
-    same = routed.where("_same").withColumn("_side", F.lit(1))
-    groups = routed.unionByName(same)
+        F.col("r.t1").alias("_t1"), F.col("r.t2").alias("_t2"),
+        F.col("r.side").alias("_side"), F.col("r.same").alias("_same"))
     partial = groups.groupBy("_block", "_t1", "_t2").applyInPandas(_block_products, _PARTIAL_SCHEMA)
     return partial.groupBy("currency1", "currency2").agg(
         *[(F.sum(c).cast("long") if c == "pairs" else F.sum(c)).alias(c) for c in SUMS])

@@ -34,3 +34,9 @@ def test_no_single_partition_exchanges(spark, sf001):
     for df in (analysis.pair_correlation(spark, sf001), statistics.rolling_stats(spark, sf001),
                analysis.group_correlation(spark, sf001)):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_pair_correlation_does_not_join_dates(spark, sf001):
+    plan = _plan(analysis.pair_correlation(spark, sf001))
+    assert "FlatMapGroupsInPandas" in plan
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan

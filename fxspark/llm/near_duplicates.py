@@ -20,14 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
-from fxspark.llm.shingles import PERCENT, are_near, mixed, prefix_length, shingle_set
+from fxspark.llm.shingles import PERCENT, are_near, prefix_length, shingle_set
 from fxspark.operators.graph import connected_components
 from fxspark.session import run_folder
 
 #: Counters that estimate how frequent a shingle is; they only order shingles, collisions do no harm.
 COUNTERS = 1 << 18
+#: Bits that tell which documents' shingle sets are needed; a prime, so that regular ids spread.
+SLOTS = 33_554_393
 #: Documents of a tile block; a larger tile is split into pairs of blocks.
 BLOCK = 4096
 
@@ -38,7 +39,10 @@ def size_band(n: int) -> int:
 
 
 def bitmap(shingles: np.ndarray, band: int) -> np.ndarray:
-    """The shingles as bits; all documents of a tile's band have the same number, two for each shingle or more."""
+    """The shingles as bits, two for each of the largest set of the band or more.
+
+    The number of bits is a power of two, so a longer bitmap folds into a shorter one.
+    """
     largest = (100 / PERCENT) ** (band + 1)
     words = 1 << max(0, math.ceil(math.log2(largest / 32)))
     bits = np.zeros(words * 64, np.uint8)
@@ -63,7 +67,7 @@ def shingle_frequencies(documents: DataFrame) -> np.ndarray:
     return counts
 
 
-SUMMARY = "doc_id long, n long, a long, b long, prefix array<long>, band int, bits binary, next_bits binary"
+SUMMARY = "doc_id long, n long, a long, b long, prefix array<long>, band int, bits binary"
 
 
 def summarise(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -73,16 +77,16 @@ def summarise(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
     def one(doc_id: int | None, text: str | None) -> tuple:
         own = shingle_set(text)
         if not len(own):
-            return doc_id, 0, 0, 0, [], 0, b"", b""
+            return doc_id, 0, 0, 0, [], 0, b""
         counts = shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]
         first = own[np.lexsort((own, counts))[:prefix_length(len(own))]]
         band = size_band(len(own))
         spread = own * (own >> np.uint64(32) | np.uint64(1))
         return (doc_id, len(own), int(own.sum().view(np.int64)), int(spread.sum().view(np.int64)),
-                first.view(np.int64), band, bitmap(own, band).tobytes(), bitmap(own, band + 1).tobytes())
+                first.view(np.int64), band, bitmap(own, band + 1).tobytes())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary(), pa.binary()]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
         names = [part.split(" ")[0] for part in SUMMARY.split(", ")]
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
@@ -123,9 +127,14 @@ def tiles(nodes: DataFrame) -> DataFrame:
 
 
 def possible_partners(table: pa.Table) -> pa.Table:
-    """The documents of a tile whose bitmap leaves room for a near copy, under the name of their group."""
+    """The documents of a tile whose bitmap leaves room for a near copy.
+
+    They are named by the smallest of them, so groups that overlap mostly become one.
+    """
     sizes, nodes = table["n"].to_numpy(), table["node"].to_numpy()
-    bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(sizes), -1)
+    maps = [np.frombuffer(x, np.uint64) for x in table["bits"].to_pylist()]
+    words = min(map(len, maps))
+    bits = np.array([np.bitwise_or.reduce(x.reshape(-1, words)) for x in maps])
     possible = np.zeros(len(sizes), bool)
     step = max(1, (1 << 21) // bits.size)
     for start in range(0, len(sizes), step):
@@ -137,8 +146,7 @@ def possible_partners(table: pa.Table) -> pa.Table:
         possible[own] |= room.any(axis=1)
         possible |= room.any(axis=0)
     kept = np.sort(nodes[possible])
-    name = np.uint64(len(kept)) + mixed(kept.view(np.uint64)).sum(dtype=np.uint64)
-    return pa.table({"tile": pa.array(np.full(len(kept), name).view(np.int64)), "node": pa.array(kept)})
+    return pa.table({"tile": pa.array(np.full(len(kept), kept[0] if len(kept) else 0)), "node": pa.array(kept)})
 
 
 def links(table: pa.Table) -> pa.Table:
@@ -168,10 +176,32 @@ def links(table: pa.Table) -> pa.Table:
     return pa.table({"src": pa.array(pairs[:, 0]), "dst": pa.array(pairs[:, 1])})
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def shingles_of(texts: pa.Array) -> pa.Array:
-    """Sorted shingle hashes of each text."""
-    return pa.array([shingle_set(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+def shingles_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(_node, shingles): the sorted shingle sets of the documents in ``nodes``, and few others.
+
+    A bitmap of fixed size tells tasks which documents can be meant, so the others' texts and
+    shingles are never shuffled. With very many nodes it tells less, and the join after it does all.
+    """
+    slot = F.pmod("node", F.lit(SLOTS)) + 1  # Spark's bitmap functions count positive values from 1
+    packed = nodes.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    marks = np.zeros((SLOTS // 32768 + 1, 4096), np.uint8)
+    for row in packed:
+        marks[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = nodes.sparkSession.sparkContext.broadcast(marks.reshape(-1))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(batch.column(0).is_valid())
+            at = batch.column(0).to_numpy() % SLOTS
+            meant = np.flatnonzero(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+            for start in range(0, len(meant), 500):
+                part = batch.take(pa.array(meant[start:start + 500]))
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(
+                    [shingle_set(t.as_py()).view(np.int64) for t in part.column(1)], pa.list_(pa.int64()))],
+                    ["_node", "shingles"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "_node long, shingles array<long>")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -187,21 +217,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     summaries = spark.read.parquet(f"{root}/summaries")
     equal = ["a", "b", "n"]
     (summaries.where("n > 0 and doc_id is not null").groupBy(*equal).agg(
-        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("prefix", "band", "bits", "next_bits")))
+        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("prefix", "band", "bits")))
      .write.parquet(f"{root}/nodes"))
     nodes = spark.read.parquet(f"{root}/nodes")
 
-    signed = nodes.select(F.col("node").alias("_node"), "n", F.col("band").alias("_band"), "bits", "next_bits")
-    first = tiles(nodes).join(signed, F.col("node") == F.col("_node")).select(
-        "tile", "band", "i", "j", "node", "n",
-        F.when(F.col("band") == F.col("_band"), F.col("bits")).otherwise(F.col("next_bits")).alias("bits"))
+    signed = nodes.select(F.col("node").alias("_node"), "n", "bits")
+    first = tiles(nodes).join(signed, F.col("node") == F.col("_node")).select("tile", "band", "i", "j", "node", "n", "bits")
     kept = first.groupBy("tile", "band", "i", "j").applyInArrow(possible_partners, "tile long, node long")
     kept.distinct().write.parquet(f"{root}/possible")
     possible = spark.read.parquet(f"{root}/possible")
 
-    needed = possible.select(F.col("node").alias("doc_id")).distinct()
-    sets = documents.select("doc_id", "text").join(needed, "doc_id").select(
-        F.col("doc_id").alias("_node"), shingles_of("text").alias("shingles"))
+    sets = shingles_of(documents, possible)
     second = in_blocks(possible, "tile").join(sets, F.col("node") == F.col("_node")).select("tile", "i", "j", "node", "shingles")
     second.groupBy("tile", "i", "j").applyInArrow(links, "src long, dst long").distinct().write.parquet(f"{root}/links")
     components = connected_components(spark.read.parquet(f"{root}/links"))

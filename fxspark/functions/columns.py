@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from fxspark import lookups
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+#: Ends at the very end of the text; ``$`` would also accept a final line break.
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+#: A variance below this share of the sum of squares is rounding noise of a constant series.
+CONSTANT_SHARE = 1e-12
 
 
 def col(c: str | Column) -> Column:
@@ -67,22 +70,14 @@ def pearson_from_moments(n: Column, sx: Column, sy: Column, sxx: Column, syy: Co
     """Pearson correlation from raw moments; NULL below two points or with zero variance.
 
     Used where the moments are summed over pre-aggregated cells instead of
-    materialised pairs. A variance that cancels to a tiny negative number is
-    treated as zero.
+    materialised pairs. Subtracting large sums leaves rounding noise where a
+    series is constant, so a variance tiny relative to its sum of squares is zero.
     """
     cov = n * sxy - sx * sy
     vx = n * sxx - sx * sx
     vy = n * syy - sy * sy
-    return F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-
-
-def safe_corr(x: str | Column, y: str | Column) -> Column:
-    """Pearson correlation aggregate that yields NULL instead of failing on zero variance."""
-    a, b = col(x), col(y)
-    sxx = F.regr_sxx(b, a)
-    syy = F.regr_syy(b, a)
-    return F.when((F.regr_count(b, a) >= 2) & (sxx > 0) & (syy > 0),
-                  F.regr_sxy(b, a) / F.sqrt(sxx * syy))
+    varies = (vx > CONSTANT_SHARE * n * sxx) & (vy > CONSTANT_SHARE * n * syy)
+    return F.when((n >= 2) & varies, cov / F.sqrt(vx * vy))
 
 
 def sharpe(mean: Column, sd: Column) -> Column:

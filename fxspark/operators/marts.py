@@ -145,7 +145,9 @@ def cross_rates(rates: DataFrame, new_base: str = "USD") -> DataFrame:
     Each (trade_date, base, target) is first reduced to one rate, the largest
     non-NULL one (the last in series order when a quote was revised). Then
     rate(new_base -> X) = rate(base -> X) / rate(base -> new_base), and the
-    original base itself appears as 1 / rate(base -> new_base). The join is on
+    original base itself appears as 1 / rate(base -> new_base). Quotes that already
+    have base ``new_base`` are kept as they are, beside those derived through another
+    base; ``via_currency`` tells them apart. The join is on
     (trade_date, base_currency), one pivot row per key, so no key gathers more
     than one day's quotes.
     """
@@ -164,6 +166,8 @@ def cross_rates(rates: DataFrame, new_base: str = "USD") -> DataFrame:
         "trade_date", F.col("base_currency").alias("target_currency"),
         (F.lit(1.0) / F.col("pivot_rate")).alias("exchange_rate"),
         F.col("base_currency").alias("via_currency"))
-    return others.unionByName(base_row).select(
+    direct = daily.where((F.col("base_currency") == new_base) & (F.col("target_currency") != new_base)).select(
+        "trade_date", "target_currency", "exchange_rate", F.col("base_currency").alias("via_currency"))
+    return others.where(~F.col("via_currency").eqNullSafe(new_base)).unionByName(base_row).unionByName(direct).select(
         "trade_date", F.lit(new_base).alias("base_currency"), "target_currency", "exchange_rate",
         "via_currency")

@@ -8,7 +8,6 @@ with a reason instead of failing the run or silently vanishing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -86,13 +85,3 @@ def require_rows(df: DataFrame, what: str = "valid rows") -> None:
     """Fail the run when ``df`` is empty (one cheap limit-1 job)."""
     if df.isEmpty():
         raise NoValidRowsError(f"no {what} remain after quality checks")
-
-
-@dataclass
-class NullAudit:
-    """Missing-volatility counts around the zero fill and the forward fill."""
-
-    total_rows: int
-    null_before_fill: int
-    null_after_fill: int
-    frame_null_after_fill: int | None = None

@@ -3,6 +3,8 @@
 A window with no PARTITION BY moves every row to a single partition. Here the
 rows are range-partitioned on the order columns instead; each partition
 numbers its own rows and adds the number of rows in all earlier partitions.
+The partitioned rows are checkpointed, because range boundaries are sampled: both
+the local numbers and the offsets must come from the same partitioning.
 Only one count per partition reaches the driver-side offset table, so the
 broadcast is bounded by the partition count, not by the data.
 """
@@ -14,12 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fxspark.session import shared_root
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "position",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be total)."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -159,7 +159,10 @@ pv AS (
 SELECT d.trade_date, 'USD' AS base_currency, d.target_currency,
   d.exchange_rate / p.pivot_rate AS exchange_rate, d.base_currency AS via_currency
 FROM daily d JOIN pv p ON d.trade_date = p.trade_date AND d.base_currency = p.base_currency
-WHERE d.target_currency <> 'USD'
+WHERE d.target_currency <> 'USD' AND d.base_currency <> 'USD'
+UNION ALL
+SELECT trade_date, 'USD', target_currency, exchange_rate, base_currency FROM daily
+WHERE base_currency = 'USD' AND target_currency <> 'USD'
 UNION ALL
 SELECT trade_date, 'USD', base_currency, 1.0 / pivot_rate, base_currency FROM pv
 WHERE base_currency IS NOT NULL

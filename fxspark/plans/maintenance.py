@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from fxspark.schemas import PROCESSED_COLUMNS, QUOTE_KEY
 from fxspark.session import run_folder
 from fxspark.sources import catalog, tables
 
+LOG = logging.getLogger(__name__)
+
 
 def stored_history(spark: SparkSession, tables_dir: str, path: str) -> str:
     """Load the base-rate history, rows unchanged, into a writable partitioned table at ``path``."""
@@ -23,7 +27,7 @@ def quote_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored history after merging in the deduplicated snapshot quotes."""
     out = run_folder(spark, "quote_upsert")
     path = stored_history(spark, tables_dir, f"{out}/history")
-    upsert.quote_upsert(spark, path, etl.dedupe_rates(spark, tables_dir))
+    LOG.info("quote upsert: %s", upsert.quote_upsert(spark, path, etl.dedupe_rates(spark, tables_dir)))
     return spark.read.parquet(path).select(*QUOTE_KEY, "year", "month")
 
 

@@ -7,6 +7,8 @@ its output table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.plans import common
@@ -15,6 +17,8 @@ from fxspark.session import run_folder
 from fxspark.sources import tables
 from fxspark.streaming import ingest
 
+LOG = logging.getLogger(__name__)
+
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     path = tables.table_path(tables_dir, name)
@@ -23,16 +27,17 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "incremental_ingest")
-    ingest.incremental_ingest(_stream(spark, tables_dir, tables.SNAPSHOT_QUOTES), f"{out}/quotes",
-                              f"{out}/checkpoint", quarantine_path=f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quotes")
+    run = ingest.incremental_ingest(_stream(spark, tables_dir, tables.SNAPSHOT_QUOTES), f"{out}/quotes",
+                                    f"{out}/checkpoint", quarantine_path=f"{out}/quarantine")
+    LOG.info("incremental ingest: %d rows in %d batches, quarantined %s", run.input_rows, run.batches, run.quarantined)
+    return spark.read.parquet(f"{out}/quotes").drop("_batch")
 
 
 def streaming_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "streaming_payload_ingest")
     ingest.payload_ingest_stream(_stream(spark, tables_dir, tables.RATE_PAYLOADS),
                                  f"{out}/quotes", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/quotes")
+    return spark.read.parquet(f"{out}/quotes").drop("_batch")
 
 
 def streaming_market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

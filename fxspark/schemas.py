@@ -39,13 +39,6 @@ SNAPSHOT_QUOTES = T.StructType([
 
 QUOTE_KEY = ["trade_date", "base_currency", "target_currency", "exchange_rate"]
 
-BASE_RATES = T.StructType([
-    T.StructField("trade_date", T.DateType()),
-    T.StructField("base_currency", T.StringType()),
-    T.StructField("target_currency", T.StringType()),
-    T.StructField("exchange_rate", T.DoubleType()),
-])
-
 # The published rate table, in column order.
 PROCESSED_COLUMNS = [
     "trade_date", "base_currency", "target_currency", "exchange_rate",

@@ -8,7 +8,7 @@ the setting is absent (local runs and tests).
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -45,12 +45,14 @@ def build_session(master: str = "local[*]", app_name: str = "fxspark",
 def shared_root(spark: SparkSession) -> str:
     """Folder for tables and checkpoints that all executors can reach.
 
-    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise a new
-    private folder is created and registered as the checkpoint folder, which
-    is only right for a single-machine session.
+    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise a
+    single-machine session gets a new private folder; on a cluster, where each
+    executor would write to its own disk, the missing setting is an error.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fxspark-")
         spark.conf.set(CHECKPOINT_DIR_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
@@ -58,9 +60,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh sub-folder of the shared root for one run of one job."""
-    root = shared_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """Path of a new sub-folder of the shared root for one run of one job; its first writer creates it."""
+    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

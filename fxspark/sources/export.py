@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def csv_export(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write ``df`` as CSV with a header line, replacing ``path``.
+#: Texts are written and read back exactly, spaces included.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    Result tables are small aggregates, so by default they are coalesced into
-    one file for people to open; pass ``single_file=False`` for large ones.
+
+def csv_export(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of CSV files with header lines, replacing ``path``.
+
+    Every task writes its own part, so the last stage of the result runs in parallel.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def pivot_wide(long: DataFrame, row: str, column: str, value: str,

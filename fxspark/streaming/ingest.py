@@ -3,9 +3,8 @@
 All queries read files as they arrive and keep their progress in a
 checkpoint folder, so a stopped or failed run resumes exactly where it left
 off. None uses a watermark: snapshots replay old dates and revised rates can
-arrive late, and both must still be applied. Deduplication state therefore
-holds one entry per distinct quote; the RocksDB state store keeps it on
-local disk rather than in executor memory.
+arrive late, and both must still be applied. The loads of new quotes compare each
+micro-batch with the table stored so far, so they need no state of their own.
 
 Aggregated views (latest quote, per-file counts) run in update mode and
 append each micro-batch's changed rows to a change log keyed by batch id;
@@ -16,10 +15,12 @@ failure replaces that batch's folder, so the log stays exactly-once.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -68,22 +69,44 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def _run(queries: Sequence[StreamingQuery]) -> StreamRun:
-    """Wait for each query to consume the available input; report the first query's
-    input rows and batches, and the quarantine counts observed by the others."""
-    rows = batches = 0
-    quarantined: dict[str, int] = {}
-    for i, q in enumerate(queries):
-        q.awaitTermination()
-        for p in q.recentProgress:
-            if i == 0:
-                rows += p.numInputRows
-                batches += 1
-            metrics = p.observedMetrics.get("quarantine")
-            if metrics is not None:
-                for name, value in metrics.asDict().items():
-                    quarantined[name] = quarantined.get(name, 0) + (value or 0)
-    return StreamRun(rows, batches, quarantined if len(queries) > 1 else None)
+def _run(query: StreamingQuery) -> StreamRun:
+    """Wait until the available input is consumed. Input rows and batches come from the query's
+    own progress reports, of which Spark keeps the latest ones."""
+    query.awaitTermination()
+    reports = query.recentProgress
+    return StreamRun(sum(p.numInputRows for p in reports), len(reports))
+
+
+def _append_new_quotes(stream: DataFrame, to_quotes: Callable[[DataFrame], DataFrame], out_path: str,
+                       checkpoint: str, counts: dict[str, Column], quarantine_path: str | None = None) -> StreamRun:
+    """Append each micro-batch's quotes that no earlier batch has stored.
+
+    Repeats within a batch collapse before the shuffle; the rest is compared with the stored
+    table, except for the batch's own folder, so a batch that is retried rewrites itself in
+    full. ``counts`` are aggregates over a batch's input; they are stored beside the checkpoint
+    and add up over any number of batches.
+    """
+    done = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = to_quotes(batch).distinct()
+        if batch_id:
+            stored = batch.sparkSession.read.parquet(out_path).where(F.col("_batch") != batch_id)
+            same = [fresh[c].eqNullSafe(stored[c]) for c in QUOTE_KEY]
+            fresh = fresh.join(stored, reduce(and_, same), "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{out_path}/_batch={batch_id}")
+        if quarantine_path is not None:
+            quality.with_reason(batch).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+                f"{quarantine_path}/_batch={batch_id}")
+        row = batch.agg(*(c.alias(n) for n, c in counts.items())).first()
+        batch.sparkSession.createDataFrame([row]).write.mode("overwrite").parquet(f"{checkpoint}-counts/_batch={batch_id}")
+        done.append(row)
+
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    total = {n: sum(row[n] for row in done) for n in counts}
+    rows = total.pop("input_rows")
+    return StreamRun(rows, len(done), total or None)
 
 
 def incremental_ingest(stream: DataFrame, out_path: str, checkpoint: str,
@@ -92,28 +115,17 @@ def incremental_ingest(stream: DataFrame, out_path: str, checkpoint: str,
 
     Good rows are typed, deduplicated on all four quote columns (NULLs equal)
     across all batches ever processed, and appended with year and month of
-    the trade date. Bad rows go to ``quarantine_path`` with their reason.
-    Runs until the currently available input is consumed.
+    the trade date. Bad rows go to ``quarantine_path`` with their reason; they
+    are counted in any case. Runs until the currently available input is consumed.
     """
-    spark = stream.sparkSession
-    _use_rocksdb(spark)
-    tagged = quality.with_reason(stream)
-    good = quality.typed_rates(tagged.where(F.col("reason").isNull()))
-    fresh = good.dropDuplicates(QUOTE_KEY).withColumns(
-        {"year": F.year("trade_date"), "month": F.month("trade_date")})
-    started = [fresh.writeStream.format("parquet").outputMode("append")
-               .option("path", out_path).option("checkpointLocation", f"{checkpoint}/quotes")
-               .trigger(availableNow=True).start()]
-    if quarantine_path is not None:
-        bad = tagged.where(F.col("reason").isNotNull()).observe(
-            "quarantine",
-            F.count_if(F.col("reason") == quality.REASON_CORRUPT).alias("corrupt_rows"),
-            F.count_if(F.col("reason") == quality.REASON_BAD_DATE).alias("bad_date_rows"))
-        started.append(bad.writeStream.format("parquet")
-                       .option("path", quarantine_path)
-                       .option("checkpointLocation", f"{checkpoint}/quarantine")
-                       .trigger(availableNow=True).start())
-    return _run(started)
+    def quotes(batch: DataFrame) -> DataFrame:
+        good = quality.typed_rates(batch.where(quality.bad_reason(batch).isNull()))
+        return good.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
+
+    reason = quality.bad_reason(stream)
+    return _append_new_quotes(stream, quotes, out_path, checkpoint, {
+        "input_rows": F.count(F.lit(1)), "corrupt_rows": F.count_if(reason == quality.REASON_CORRUPT),
+        "bad_date_rows": F.count_if(reason == quality.REASON_BAD_DATE)}, quarantine_path)
 
 
 def payload_ingest_stream(stream: DataFrame, out_path: str, checkpoint: str,
@@ -123,15 +135,12 @@ def payload_ingest_stream(stream: DataFrame, out_path: str, checkpoint: str,
     Dates outside start..fetch day are dropped, as are dates that are not
     real yyyy-MM-dd dates; a NULL base means EUR.
     """
-    spark = stream.sparkSession
-    _use_rocksdb(spark)
-    flat = payload_flatten(stream, start=start, keep_payload_id=False)
-    quotes = flat.select(iso_date("date").alias("trade_date"), "base_currency", "target_currency",
-                         "exchange_rate").where(F.col("trade_date").isNotNull())
-    q = (quotes.dropDuplicates(QUOTE_KEY).writeStream.format("parquet").outputMode("append")
-         .option("path", out_path).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    return _run([q])
+    def quotes(batch: DataFrame) -> DataFrame:
+        flat = payload_flatten(batch, start=start, keep_payload_id=False)
+        return flat.select(iso_date("date").alias("trade_date"), "base_currency", "target_currency",
+                           "exchange_rate").where(F.col("trade_date").isNotNull())
+
+    return _append_new_quotes(stream, quotes, out_path, checkpoint, {"input_rows": F.count(F.lit(1))})
 
 
 def _changelog_writer(path: str):
@@ -152,7 +161,7 @@ def _run_update(agg: DataFrame, path: str, checkpoint: str) -> StreamRun:
     _use_rocksdb(agg.sparkSession)
     q = (agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run([q])
+    return _run(q)
 
 
 def market_snapshot_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamRun:

@@ -15,7 +15,6 @@ import re
 from array import array
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,8 +58,11 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
     return [s for s in symbols if s >= 0]
 
 
-class BytePairCodec:
-    """Encoder and decoder for one byte-level BPE tokenizer file (its JSON text)."""
+class BytePairEncoder:
+    """Encoder for one byte-level BPE tokenizer file (its JSON text).
+
+    Memos hold ids as packed 32-bit integers, so a text's ids are one concatenation of bytes.
+    """
 
     def __init__(self, spec: str):
         content = parsed(spec)
@@ -69,9 +71,7 @@ class BytePairCodec:
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b])
                        for rank, (a, b) in enumerate(pairs)}
         self.byte_ids = [vocabulary[c] for c in byte_characters()]
-        self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
-        self.strings = {i: token_bytes(t) for t, i in vocabulary.items()}
-        self.strings |= {i: t.encode() for t, i in self.special.items()}
+        self.special = {t["content"]: packed([t["id"]]) for t in content["added_tokens"]}
         self.split_special = re.compile(
             "(" + "|".join(re.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")"
         ) if self.special else None
@@ -79,29 +79,45 @@ class BytePairCodec:
         self.words = regex.compile(WORDS.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\S", f"[^{WHITE_SPACE}]")
                                    .replace(r"\s", f"[{WHITE_SPACE}]")).findall
         self.of_word = RecentValues(self._word)
-        self.of_run = RecentValues(lambda run: tuple(chain.from_iterable(map(self.of_word.__getitem__, self.words(run)))))
+        self.of_run = RecentValues(lambda run: b"".join(map(self.of_word.__getitem__, self.words(run))))
+
+    def _word(self, word: str) -> bytes:
+        return packed(merge_symbols([self.byte_ids[b] for b in word.encode()], self.merges))
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        return tuple(merge_symbols([self.byte_ids[b] for b in word.encode()], self.merges))
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.of_run.__getitem__, self.runs(text)))
 
-    def encode(self, text: str):
-        """Token ids of a text, as an iterable. Special strings in it become their own id."""
-        if self.split_special and any(s in text for s in self.special):
-            return chain.from_iterable(
-                (self.special[part],) if part in self.special
-                else chain.from_iterable(map(self.of_run.__getitem__, self.runs(part)))
-                for part in self.split_special.split(text))
-        return chain.from_iterable(map(self.of_run.__getitem__, self.runs(text)))
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text. Special strings in it become their own id."""
+        if any(s in text for s in self.special):
+            ids = b"".join(self.special.get(part) or self._plain(part) for part in self.split_special.split(text))
+        else:
+            ids = self._plain(text)
+        return np.frombuffer(ids, np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
+
+def packed(ids: list[int]) -> bytes:
+    """Token ids as 32-bit integers."""
+    return array("i", ids).tobytes()
 
 
 @lru_cache(maxsize=2)
-def codec(spec: str) -> BytePairCodec:
-    """One codec (and word memo) per tokenizer file and Python worker."""
-    return BytePairCodec(spec)
+def encoder(spec: str) -> BytePairEncoder:
+    """One encoder (and word memo) per tokenizer file and Python worker."""
+    return BytePairEncoder(spec)
+
+
+@lru_cache(maxsize=2)
+def vocabulary_strings(spec: str) -> dict[int, bytes]:
+    """The bytes of every token id, special tokens included."""
+    content = parsed(spec)
+    strings = {i: token_bytes(t) for t, i in content["model"]["vocab"].items()}
+    return strings | {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+
+
+def decode_ids(ids: list[int], strings: dict[int, bytes]) -> str:
+    """The text of token ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def encode(spark: SparkSession, text: Column | str, spec: str) -> Column:
@@ -110,11 +126,10 @@ def encode(spark: SparkSession, text: Column | str, spec: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        own, flat, ends = codec(shared.value), array("i"), [0]
-        for text in texts:
-            flat.extend(own.encode(text.as_py() or ""))
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+        own = encoder(shared.value)
+        ids = [own.encode(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
     return ids_of(text)
 
@@ -125,8 +140,8 @@ def decode(spark: SparkSession, ids: Column | str, spec: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        own = codec(shared.value)
-        return pa.array([own.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [])
+        strings = vocabulary_strings(shared.value)
+        return pa.array([decode_ids(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [], strings)
                          for x in lists], pa.string())
 
     return text_of(ids)
@@ -143,7 +158,9 @@ def encode_documents(documents: DataFrame, spec: str) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
     """Encoded documents with ``decoded``, the text their ``ids`` stand for."""
-    return encoded.withColumn("decoded", decode(encoded.sparkSession, "ids", spec))
+    # The coalesce keeps Spark from chaining both functions, which would encode every text twice.
+    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    return encoded.withColumn("decoded", decode(encoded.sparkSession, ids, spec))
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Jobs that write tables or checkpoints need a folder every executor can reach.
 On a cluster that folder is the one named by ``spark.checkpoint.dir``; the
 helpers here read it from the session and only create a private folder when
-the setting is absent (local runs and tests).
+the setting is absent in a local session.
 """
 
 from __future__ import annotations

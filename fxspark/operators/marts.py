@@ -139,6 +139,19 @@ def max_drawdown(rates: DataFrame) -> DataFrame:
     )
 
 
+def rolling_drawdown(rates: DataFrame) -> DataFrame:
+    """Every row of the rate table with its series' highest rate so far and the fall from it in percent.
+
+    The fall is NULL where the rate is, or where the peak is missing or not above 0. It runs
+    over the window that the rate table's own features use, so it adds no shuffle to them.
+    """
+    running = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak, rate = F.col("running_peak"), F.col("exchange_rate")
+    return rates.withColumn("running_peak", F.max("exchange_rate").over(running)).select(
+        "trade_date", "base_currency", "target_currency", "exchange_rate", "running_peak",
+        F.when(peak > 0, (rate - peak) / peak * 100).alias("drawdown_percent"))
+
+
 def cross_rates(rates: DataFrame, new_base: str = "USD") -> DataFrame:
     """Quotes re-based on ``new_base`` through same-day quotes of the same original base.
 

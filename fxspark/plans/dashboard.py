@@ -126,6 +126,10 @@ def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.max_drawdown(common.rates(spark, tables_dir))
 
 
+def rolling_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.rolling_drawdown(common.rates(spark, tables_dir))
+
+
 def cross_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.cross_rates(common.rates(spark, tables_dir))
 
@@ -148,6 +152,16 @@ SELECT target_currency, dd AS max_drawdown_percent,
 FROM d WHERE rn = 1
 """)
 
+ROLLING_DRAWDOWN_SQL = common.over_rates("""
+, p AS (
+  SELECT *, max(exchange_rate) OVER (PARTITION BY target_currency
+    ORDER BY trade_date, exchange_rate NULLS FIRST, base_currency NULLS FIRST
+    ROWS UNBOUNDED PRECEDING) AS running_peak FROM r)
+SELECT trade_date, base_currency, target_currency, exchange_rate, running_peak,
+  CASE WHEN running_peak > 0 THEN (exchange_rate - running_peak) / running_peak * 100 END AS drawdown_percent
+FROM p
+""")
+
 CROSS_RATES_SQL = common.over_rates("""
 , daily AS (
   SELECT trade_date, base_currency, target_currency, max(exchange_rate) AS exchange_rate

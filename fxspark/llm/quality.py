@@ -53,9 +53,16 @@ class RuleEnsemble:
     rules: tuple[tuple[float, tuple], ...]
 
     def score(self, values: Column) -> Column:
-        """Probability of good quality from an array of statistics."""
-        terms = (F.when(holds(rule, values), F.lit(weight)).otherwise(0.0) for weight, rule in self.rules)
-        return 1 / (1 + F.exp(-reduce(add, terms, F.lit(self.intercept))))
+        """Probability of good quality from an array of statistics.
+
+        ``values`` stands in the expression once. A filter on the score, which Spark moves below the
+        projection, would otherwise compute all statistics again for every condition.
+        """
+        def probability(v: Column) -> Column:
+            terms = (F.when(holds(rule, v), F.lit(weight)).otherwise(0.0) for weight, rule in self.rules)
+            return 1 / (1 + F.exp(-reduce(add, terms, F.lit(self.intercept))))
+
+        return F.transform(F.array(values), probability)[0]
 
 
 def holds(rule: tuple, values: Column) -> Column:
@@ -77,7 +84,8 @@ def fit_rules(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
     # The chosen labels are a bounded few, so the texts stay where they are.
     known = with_statistics(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    training = known.select("label", "statistics", array_to_vector("statistics").alias("features")).checkpoint()
+    # A fit is hundreds of short passes over these few numbers, so one partition holds them.
+    training = known.select("label", "statistics", array_to_vector("statistics").alias("features")).repartition(1).checkpoint()
     counts = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
     good, bad = counts.get(1.0, 0), counts.get(0.0, 0)
     if min(good, bad) < 10:

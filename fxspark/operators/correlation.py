@@ -114,36 +114,62 @@ def group_correlation(rates: DataFrame,
     return out.orderBy("group1", "group2")
 
 
-def pair_moments(rates: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
+def pair_moments(rates: DataFrame, codes: Sequence[str] | None = None,
+                 watchlist: Sequence[str] | None = None) -> DataFrame:
     """Per currency pair (currency1 < currency2) with a shared date: pair count and moments.
 
     Cells are pre-aggregated per (date, currency), so repeated rows never
     multiply rows, and the pairs are summed as a blocked Gramian (see
     ``pairwise.pair_sums``) rather than by joining every currency of a date
-    with every other.
+    with every other. ``codes`` keeps pairs within a list, ``watchlist`` pairs
+    with at least one member on it.
     """
     rows = rates.where(F.col("target_currency").isNotNull())
     if codes is not None:
         rows = rows.where(F.col("target_currency").isin(*codes))
-    sums = pair_sums(cell_moments(rows))
+    cells = cell_moments(rows)
+    sums = pair_sums(cells) if watchlist is None else watched_pair_sums(cells, watchlist)
     return sums.withColumnRenamed("pairs", "overlapping_days")
 
 
-def pair_correlations(rates: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
+def watched_pair_sums(cells: DataFrame, watchlist: Sequence[str]) -> DataFrame:
+    """The sums of ``pairwise.pair_sums`` for pairs with a currency on the watchlist.
+
+    Only the listed currencies' cells meet the others of their date, so the work
+    grows with the panel times the list, not with the square of the panel.
+    """
+    marked = cells.withColumn("watched", F.coalesce(F.col("target_currency").isin(*watchlist), F.lit(False)))
+    a, b = marked.where("watched").alias("a"), marked.alias("b")
+    own, other = F.col("a.target_currency"), F.col("b.target_currency")
+    # Two listed currencies meet once, in text order.
+    pairs = a.join(b, (F.col("a.trade_date") == F.col("b.trade_date")) & (own != other)
+                   & ((own < other) | ~F.col("b.watched")))
+    # x is the first currency of the pair in text order, y the second.
+    x = {m: F.when(own < other, F.col(f"a.{m}")).otherwise(F.col(f"b.{m}")) for m in "cvsq"}
+    y = {m: F.when(own < other, F.col(f"b.{m}")).otherwise(F.col(f"a.{m}")) for m in "cvsq"}
+    products = {"pairs": ("c", "c"), "n": ("v", "v"), "sx": ("s", "v"), "sy": ("v", "s"),
+                "sxx": ("q", "v"), "syy": ("v", "q"), "sxy": ("s", "s")}
+    return pairs.groupBy(F.least(own, other).alias("currency1"), F.greatest(own, other).alias("currency2")).agg(
+        *(F.sum(x[i] * y[j]).alias(name) for name, (i, j) in products.items()))
+
+
+def pair_correlations(rates: DataFrame, codes: Sequence[str] | None = None,
+                      watchlist: Sequence[str] | None = None) -> DataFrame:
     """Unfiltered, unrounded shared-date correlation per currency pair."""
-    m = pair_moments(rates, codes)
+    m = pair_moments(rates, codes, watchlist)
     r = pearson_from_moments(*[F.col(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     return m.select("currency1", "currency2", r.alias("correlation"), "overlapping_days")
 
 
 def pair_correlation(rates: DataFrame, min_overlap: int = 50, min_abs: float = 0.3,
-                     digits: int | None = 4, codes: Sequence[str] | None = None) -> DataFrame:
+                     digits: int | None = 4, codes: Sequence[str] | None = None,
+                     watchlist: Sequence[str] | None = None) -> DataFrame:
     """Shared-date return correlation per pair, kept above both thresholds, with a strength label.
 
     Thresholds and the label use the unrounded value; the published value is
     rounded to ``digits``; ordered by absolute rounded value, strongest first.
     """
-    pairs = pair_correlations(rates, codes)
+    pairs = pair_correlations(rates, codes, watchlist)
     kept = pairs.where((F.col("overlapping_days") > min_overlap) & (F.abs("correlation") > min_abs))
     out = kept.select(
         "currency1", "currency2",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark import lookups
@@ -33,6 +35,15 @@ def pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.pair_correlation(common.rates(spark, tables_dir))
 
 
+#: Currencies watched unless the caller names others.
+WATCHLIST = ("USD", "GBP", "JPY", "CAD", "AUD", "CHF")
+
+
+def pair_correlation_watchlist(spark: SparkSession, tables_dir: str, codes: Sequence[str] = WATCHLIST) -> DataFrame:
+    """What moves with or against the watched currencies: their pairs with every currency of the panel."""
+    return correlation.pair_correlation(common.rates(spark, tables_dir), watchlist=codes)
+
+
 def group_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.group_correlation(common.rates(spark, tables_dir))
 
@@ -112,6 +123,12 @@ FROM pairs WHERE overlapping_days > 50 AND abs(c) > 0.3
 ORDER BY abs(correlation) DESC
 """)
 
+PAIR_CORRELATION_WATCHLIST_SQL = f"""
+SELECT * FROM ({PAIR_CORRELATION_SQL})
+WHERE currency1 IN {WATCHLIST} OR currency2 IN {WATCHLIST}
+ORDER BY abs(correlation) DESC
+"""
+
 GROUP_CORRELATION_SQL = common.over_rates(f"""
 , x AS (
   SELECT trade_date, target_currency, daily_return, {_GROUP.format(t="r")} AS grp

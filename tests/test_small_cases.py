@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxspark.functions.columns import iso_date, strength_band
-from fxspark.operators import correlation, features, forecast, quality, statistics, summaries
+from fxspark.operators import audit, correlation, features, forecast, quality, statistics, summaries
 from fxspark.schemas import SNAPSHOT_QUOTES
 
 from cases import snapshot_rows, weekdays
@@ -139,6 +139,32 @@ def test_replay_and_revision(spark):
     assert q3.count() == q1.count() + 1
 
 
+def test_revised_quote_across_files(spark):
+    rows = [(f"year=2023/month=01/{f}.json", 2023, 1, "2023-01-02", "EUR", code, rate, "2023", "01", None)
+            for f, code, rate in [("a", "USD", 1.1), ("a", "USD", 1.1), ("b", "USD", 1.3), ("c", "USD", 1.2),
+                                  ("c", "USD", 1.1), ("d", "USD", None), ("a", "GBP", 0.9), ("b", "GBP", 0.9),
+                                  ("a", None, 5.0), ("b", None, 6.0)]]
+    got = {x.target_currency: (x.versions, x.min_rate, x.max_rate, x.latest_rate, x.files)
+           for x in audit.rate_revisions(spark.createDataFrame(rows, SNAPSHOT_QUOTES)).collect()}
+    assert got == {"USD": (3, 1.1, 1.3, 1.2, 3), None: (2, 5.0, 6.0, 6.0, 2)}
+
+
+def test_watchlist_keeps_the_same_pairs(spark):
+    days = weekdays(dt.date(2023, 1, 2), 60)
+    rows = [(d, code, float((i * k) % 11 + i % 3)) for i, d in enumerate(days) for k, code in enumerate("ABCDE", 1)]
+    frame = spark.createDataFrame(rows, "trade_date date, target_currency string, daily_return double")
+
+    def pairs(**only):
+        return {(x.currency1, x.currency2): (x.correlation, x.overlapping_days, x.correlation_strength)
+                for x in correlation.pair_correlation(frame, min_abs=0.0, **only).collect()}
+
+    every = pairs()
+    assert len(every) == 10
+    assert pairs(watchlist=["D", "B", "B", "absent"]) == {p: v for p, v in every.items() if set(p) & {"B", "D"}}
+    assert pairs(watchlist=list("ABCDE")) == every
+    assert pairs(watchlist=[]) == {}
+
+
 def test_bad_dates_and_corrupt_rows(spark):
     base = ("year=2023/month=01/f.json", 2023, 1)
     rows = [

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fxspark.operators import graph, marts, statistics
 from fxspark.plans import common
+from fxspark.session import run_folder
+
+#: Database whose views are the current dashboard sheets.
+SHEETS = "currency_dashboard"
 
 
 def market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +44,35 @@ def correlation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.correlation_clusters(common.rates(spark, tables_dir))
 
 
+def dashboard_refresh(spark: SparkSession, tables_dir: str, database: str = SHEETS) -> DataFrame:
+    """Write all sheets from one stored state of the rate table; returns (sheet, rows).
+
+    Each run writes new folders. The views of ``database`` move to them once all sheets are
+    written, so a refresh that fails leaves the previous dashboard as it was.
+    """
+    out = run_folder(spark, "dashboard")
+    common.rates(spark, tables_dir).write.parquet(f"{out}/rates")
+    rates = spark.read.parquet(f"{out}/rates")
+    frame = statistics.analysis_frame(rates)
+    sheets = {
+        "market_snapshot": marts.market_snapshot(rates),
+        "rate_trends": marts.rate_trends(rates),
+        "volatility_risk_levels": marts.volatility_risk_levels(statistics.volatility_ranking(frame)),
+        "risk_return": statistics.risk_return(frame),
+        "ma_crossover": marts.ma_crossover(rates),
+        "quarterly_performance": marts.quarterly_performance(rates),
+        "market_kpis": marts.market_kpis(rates, common.RUN_TS),
+    }
+    for name, sheet in sheets.items():
+        sheet.write.parquet(f"{out}/{name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in sheets:
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{out}/{name}`")
+    return reduce(DataFrame.unionAll, (
+        spark.read.parquet(f"{out}/{name}").agg(F.lit(name).alias("sheet"), F.count(F.lit(1)).alias("rows"))
+        for name in sheets))
+
+
 # Expected results of the dashboard queries as DuckDB SQL.
 _ORDER = common.SERIES_ORDER_SQL
 _ORDER_DESC = "trade_date DESC, exchange_rate DESC NULLS LAST, base_currency DESC NULLS LAST"

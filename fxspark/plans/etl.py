@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators import audit, features, quality
+from fxspark.operators import audit, features, quality, versions
 from fxspark.plans import common
 from fxspark.schemas import PROCESSED_COLUMNS
 from fxspark.session import run_folder
@@ -124,6 +124,14 @@ def rate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.rate_revisions(tables.snapshot_quotes(spark, tables_dir))
 
 
+def quote_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.quote_versions(tables.snapshot_quotes(spark, tables_dir))
+
+
+def daily_rate_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.daily_rate_calendar(tables.snapshot_quotes(spark, tables_dir))
+
+
 def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.series_coverage(dedupe_rates(spark, tables_dir))
 
@@ -194,6 +202,40 @@ GROUP BY g.trade_date, g.base_currency, g.target_currency
 HAVING count(DISTINCT g.exchange_rate) >= 2
 """
 
+QUOTE_VERSIONS_SQL = f"""
+WITH g AS (
+  SELECT CAST(date AS DATE) AS trade_date, base_currency, target_currency, snapshot_file,
+    max(exchange_rate) AS exchange_rate
+  FROM snapshot_quotes WHERE {_GOOD} AND exchange_rate IS NOT NULL
+  GROUP BY 1, 2, 3, 4),
+l AS (
+  SELECT *, lag(exchange_rate) OVER (PARTITION BY trade_date, base_currency, target_currency
+                                     ORDER BY snapshot_file) AS previous FROM g),
+v AS (
+  SELECT *, count(*) FILTER (WHERE previous IS DISTINCT FROM exchange_rate) OVER (
+    PARTITION BY trade_date, base_currency, target_currency ORDER BY snapshot_file) AS version FROM l)
+SELECT trade_date, base_currency, target_currency, CAST(version AS INTEGER) AS version,
+  min(exchange_rate) AS exchange_rate, min(snapshot_file) AS valid_from,
+  lead(min(snapshot_file)) OVER (PARTITION BY trade_date, base_currency, target_currency
+                                 ORDER BY version) AS valid_to,
+  CAST(count(*) AS BIGINT) AS files
+FROM v GROUP BY trade_date, base_currency, target_currency, version
+"""
+
+DAILY_RATE_CALENDAR_SQL = f"""
+WITH known AS (SELECT * FROM ({QUOTE_VERSIONS_SQL}) WHERE valid_to IS NULL),
+days AS (
+  SELECT base_currency, target_currency,
+    unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY)) AS day
+  FROM known GROUP BY base_currency, target_currency)
+SELECT CAST(day AS DATE) AS calendar_date, d.base_currency, d.target_currency,
+  arg_max(exchange_rate, trade_date) AS exchange_rate, max(trade_date) AS rate_date,
+  CAST(date_diff('day', max(trade_date), CAST(day AS DATE)) AS INTEGER) AS days_old
+FROM days d JOIN known k ON k.base_currency IS NOT DISTINCT FROM d.base_currency
+  AND k.target_currency IS NOT DISTINCT FROM d.target_currency AND k.trade_date <= d.day
+GROUP BY day, d.base_currency, d.target_currency
+"""
+
 SERIES_COVERAGE_SQL = f"""
 WITH q AS ({common.DEDUPE_RATES_SQL}),
 s AS (

@@ -27,8 +27,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_duplicates.without_near_duplicates(docs).select(docs.columns)
+    """One document of each group of near copies: texts that share 80 % of their five-word shingles."""
+    return near_duplicates.without_near_duplicates(docs, width=5, percent=80).select(docs.columns)
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Near copies among whole texts: a join on the Jaccard similarity of word shingles.
 
-Two sets of 85 % similarity share at least one of the first 15 % of their shingles in any fixed
+Two sets of, say, 85 % similarity share at least one of the first 15 % of their shingles in any fixed
 order, here from rare to frequent. Documents that share such a shingle and are of about the same
 size meet in a tile. In each tile hashed bitmaps are compared first: the bits that one set has and
 the other lacks bound their overlap from above. Only documents that keep a possible partner bring
@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxspark.llm.shingles import PERCENT, are_near, prefix_length, shingle_set
+from fxspark.llm.shingles import are_near, prefix_length, shingle_set
 from fxspark.operators.graph import connected_components
 from fxspark.session import run_folder
 
+#: Words of a shingle, and the least similarity (Jaccard, percent) of near copies, unless a caller names others.
+WIDTH, PERCENT = 4, 85
 #: Counters that estimate how frequent a shingle is; they only order shingles, collisions do no harm.
 COUNTERS = 1 << 18
 #: Bits that tell which documents' shingle sets are needed; a prime, so that regular ids spread.
@@ -33,30 +35,30 @@ SLOTS = 33_554_393
 BLOCK = 4096
 
 
-def size_band(n: int) -> int:
+def size_band(n: int, percent: int) -> int:
     """Near copies lie in the same band of sizes or in neighbouring ones."""
-    return int(math.log(n) / math.log(100 / PERCENT) + 1e-9)
+    return int(math.log(n) / math.log(100 / percent) + 1e-9)
 
 
-def bitmap(shingles: np.ndarray, band: int) -> np.ndarray:
+def bitmap(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
     """The shingles as bits, two for each of the largest set of the band or more.
 
     The number of bits is a power of two, so a longer bitmap folds into a shorter one.
     """
-    largest = (100 / PERCENT) ** (band + 1)
+    largest = (100 / percent) ** (band + 1)
     words = 1 << max(0, math.ceil(math.log2(largest / 32)))
     bits = np.zeros(words * 64, np.uint8)
     bits[(shingles >> np.uint64(8)) % np.uint64(words * 64)] = 1
     return np.packbits(bits)
 
 
-def shingle_frequencies(documents: DataFrame) -> np.ndarray:
+def shingle_frequencies(documents: DataFrame, width: int) -> np.ndarray:
     """Number of documents by hashed shingle, over all documents: ``COUNTERS`` numbers in all."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                np.add.at(counts, (shingle_set(text.as_py()) % np.uint64(COUNTERS)).astype(np.int64), 1)
+                np.add.at(counts, (shingle_set(text.as_py(), width) % np.uint64(COUNTERS)).astype(np.int64), 1)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["counter", "n"])
 
@@ -70,20 +72,20 @@ def shingle_frequencies(documents: DataFrame) -> np.ndarray:
 SUMMARY = "doc_id long, n long, a long, b long, prefix array<long>, band int, bits binary"
 
 
-def summarise(documents: DataFrame, frequencies: np.ndarray) -> DataFrame:
+def summarise(documents: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
     """For each document the size, fingerprint, prefix and bitmaps of its shingle set."""
     shared = documents.sparkSession.sparkContext.broadcast(frequencies)
 
     def one(doc_id: int | None, text: str | None) -> tuple:
-        own = shingle_set(text)
+        own = shingle_set(text, width)
         if not len(own):
             return doc_id, 0, 0, 0, [], 0, b""
         counts = shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]
-        first = own[np.lexsort((own, counts))[:prefix_length(len(own))]]
-        band = size_band(len(own))
+        first = own[np.lexsort((own, counts))[:prefix_length(len(own), percent)]]
+        band = size_band(len(own), percent)
         spread = own * (own >> np.uint64(32) | np.uint64(1))
         return (doc_id, len(own), int(own.sum().view(np.int64)), int(spread.sum().view(np.int64)),
-                first.view(np.int64), band, bitmap(own, band + 1).tobytes())
+                first.view(np.int64), band, bitmap(own, band + 1, percent).tobytes())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
@@ -126,7 +128,7 @@ def tiles(nodes: DataFrame) -> DataFrame:
     return in_blocks(distinct, "tile", "band")
 
 
-def possible_partners(table: pa.Table) -> pa.Table:
+def possible_partners(table: pa.Table, percent: int) -> pa.Table:
     """The documents of a tile whose bitmap leaves room for a near copy.
 
     They are named by the smallest of them, so groups that overlap mostly become one.
@@ -142,14 +144,14 @@ def possible_partners(table: pa.Table) -> pa.Table:
         missing = np.bitwise_count(bits[own, None] & ~bits[None]).sum(axis=2, dtype=np.int64)
         lacking = np.bitwise_count(~bits[own, None] & bits[None]).sum(axis=2, dtype=np.int64)
         most = np.minimum(sizes[own, None] - missing, sizes[None] - lacking)
-        room = are_near(most, sizes[own, None], sizes[None]) & (nodes[own, None] != nodes[None])
+        room = are_near(most, sizes[own, None], sizes[None], percent) & (nodes[own, None] != nodes[None])
         possible[own] |= room.any(axis=1)
         possible |= room.any(axis=0)
     kept = np.sort(nodes[possible])
     return pa.table({"tile": pa.array(np.full(len(kept), kept[0] if len(kept) else 0)), "node": pa.array(kept)})
 
 
-def links(table: pa.Table) -> pa.Table:
+def links(table: pa.Table, percent: int) -> pa.Table:
     """Links that connect the near copies of a tile: one for each document that joins a component."""
     nodes = table["node"].to_numpy()
     sets = [np.asarray(x.values.to_numpy(zero_copy_only=False)).view(np.uint64) for x in table["shingles"].combine_chunks()] \
@@ -160,7 +162,7 @@ def links(table: pa.Table) -> pa.Table:
     component, found = np.arange(len(sets)), []
     for i, own in enumerate(sets):
         # Larger sets up to the size limit that aren't connected yet; one search finds all their common shingles.
-        last = np.searchsorted(sizes, 100 * len(own) // PERCENT, side="right")
+        last = np.searchsorted(sizes, 100 * len(own) // percent, side="right")
         others = i + 1 + np.flatnonzero(component[i + 1:last] != component[i])
         for part in np.array_split(others, max(1, sizes[others].sum() // 2_000_000)):
             if not len(part):
@@ -168,7 +170,7 @@ def links(table: pa.Table) -> pa.Table:
             flat = np.concatenate([sets[j] for j in part])
             at = np.minimum(np.searchsorted(own, flat), len(own) - 1)
             common = np.add.reduceat((own[at] == flat).astype(np.int64), np.concatenate(([0], np.cumsum(sizes[part])[:-1])))
-            for j in part[are_near(common, len(own), sizes[part])]:
+            for j in part[are_near(common, len(own), sizes[part], percent)]:
                 if component[i] != component[j]:
                     component[component == component[j]] = component[i]
                     found.append((nodes[i], nodes[j]))
@@ -176,7 +178,7 @@ def links(table: pa.Table) -> pa.Table:
     return pa.table({"src": pa.array(pairs[:, 0]), "dst": pa.array(pairs[:, 1])})
 
 
-def shingles_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def shingles_of(documents: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """(_node, shingles): the sorted shingle sets of the documents in ``nodes``, and few others.
 
     A bitmap of fixed size tells tasks which documents can be meant, so the others' texts and
@@ -198,22 +200,23 @@ def shingles_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
             for start in range(0, len(meant), 500):
                 part = batch.take(pa.array(meant[start:start + 500]))
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(
-                    [shingle_set(t.as_py()).view(np.int64) for t in part.column(1)], pa.list_(pa.int64()))],
+                    [shingle_set(t.as_py(), width).view(np.int64) for t in part.column(1)], pa.list_(pa.int64()))],
                     ["_node", "shingles"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "_node long, shingles array<long>")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``documents`` (doc_id, text).
 
+    Near copies are texts whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
     ``component_id`` is the smallest id that can be reached over links between near copies, the
     document's own included. Texts without words are linked with nothing. Rows that share an id count
     as one document; rows without an id link nothing and take the component of an equal text, if any.
     """
     spark = documents.sparkSession
     root = run_folder(spark, "near_duplicates")
-    summarise(documents, shingle_frequencies(documents)).write.parquet(f"{root}/summaries")
+    summarise(documents, shingle_frequencies(documents, width), width, percent).write.parquet(f"{root}/summaries")
     summaries = spark.read.parquet(f"{root}/summaries")
     equal = ["a", "b", "n"]
     (summaries.where("n > 0 and doc_id is not null").groupBy(*equal).agg(
@@ -223,13 +226,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     signed = nodes.select(F.col("node").alias("_node"), "n", "bits")
     first = tiles(nodes).join(signed, F.col("node") == F.col("_node")).select("tile", "band", "i", "j", "node", "n", "bits")
-    kept = first.groupBy("tile", "band", "i", "j").applyInArrow(possible_partners, "tile long, node long")
+    kept = first.groupBy("tile", "band", "i", "j").applyInArrow(lambda tile: possible_partners(tile, percent), "tile long, node long")
     kept.distinct().write.parquet(f"{root}/possible")
     possible = spark.read.parquet(f"{root}/possible")
 
-    sets = shingles_of(documents, possible)
+    sets = shingles_of(documents, possible, width)
     second = in_blocks(possible, "tile").join(sets, F.col("node") == F.col("_node")).select("tile", "i", "j", "node", "shingles")
-    second.groupBy("tile", "i", "j").applyInArrow(links, "src long, dst long").distinct().write.parquet(f"{root}/links")
+    second.groupBy("tile", "i", "j").applyInArrow(lambda tile: links(tile, percent), "src long, dst long").distinct().write.parquet(f"{root}/links")
     components = connected_components(spark.read.parquet(f"{root}/links"))
 
     of_set = nodes.select(*equal, "node").join(components, "node", "left").select(
@@ -243,10 +246,10 @@ def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
-def without_near_duplicates(documents: DataFrame) -> DataFrame:
+def without_near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one row of each component of near copies: that of the smallest id.
 
     Of repeated rows with this id one stays. Rows without an id or without words stay as they are.
     """
-    kept = near_duplicates(documents).where("n_shingles > 0 and doc_id <> component_id").select("doc_id").distinct()
+    kept = near_duplicates(documents, width, percent).where("n_shingles > 0 and doc_id <> component_id").select("doc_id").distinct()
     return documents.join(kept, "doc_id", "left_anti")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
+from functools import lru_cache
 
-#: Words of a shingle, and the least similarity (Jaccard, percent) of near copies.
-WIDTH, PERCENT = 4, 85
+import numpy as np
 
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
@@ -23,7 +22,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 _BYTES[65:91] = _BYTES[97:123]
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_PLACES = mixed(np.arange(1001, 1001 + WIDTH, dtype=np.uint64) * np.uint64(_STEP)) | np.uint64(1)
+
+
+@lru_cache
+def _places(width: int) -> np.ndarray:
+    """One odd factor for each place of a word in a shingle."""
+    return mixed(np.arange(1001, 1001 + width, dtype=np.uint64) * np.uint64(_STEP)) | np.uint64(1)
 
 
 class _Powers:
@@ -44,8 +48,8 @@ class _Powers:
 _powers = _Powers()
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's shingles.
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of a text's shingles of ``width`` words.
 
     Words are runs of characters other than spaces, tabs and line breaks, with A-Z as a-z. A
     text with fewer words than a shingle has one, the whole sequence; one without words has none.
@@ -61,18 +65,19 @@ def shingle_set(text: str | None) -> np.ndarray:
     # A word's hash is a sum over its bytes by place, moved to where the text begins.
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * up[:len(data)], dtype=np.uint64)))
     words = mixed((sums[ends] - sums[starts]) * down[starts])
-    width = min(WIDTH, len(words))
+    places = _places(width)
+    width = min(width, len(words))
     total = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        total += words[i:len(words) - width + 1 + i] * _PLACES[i]
+        total += words[i:len(words) - width + 1 + i] * places[i]
     return np.unique(mixed(total))
 
 
-def are_near(common: int | np.ndarray, a: int | np.ndarray, b: int | np.ndarray):
-    """Whether sets of ``a`` and ``b`` shingles with ``common`` shared ones are similar enough."""
-    return 100 * common >= PERCENT * (a + b - common)
+def are_near(common: int | np.ndarray, a: int | np.ndarray, b: int | np.ndarray, percent: int):
+    """Whether sets of ``a`` and ``b`` shingles with ``common`` shared ones have a Jaccard similarity of ``percent``."""
+    return 100 * common >= percent * (a + b - common)
 
 
-def prefix_length(n: int) -> int:
+def prefix_length(n: int, percent: int) -> int:
     """So many of a set's ``n`` shingles, first in any fixed order, hold one that every near copy has too."""
-    return n - -(-PERCENT * n // 100) + 1
+    return n - -(-percent * n // 100) + 1

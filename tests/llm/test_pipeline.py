@@ -16,3 +16,9 @@ def test_stages_build_on_each_other(spark, sf001):
     encoded = corpus_pipeline.encoded_documents(spark, docs, sf001)
     assert encoded.where("not lossless or n_tokens <> size(ids)").count() == 0
     assert encoded.count() == docs.count()
+
+
+def test_copies_with_a_fifth_of_text_appended_are_removed(spark, documents):
+    words = [f"w{i}" for i in range(120)]
+    docs = documents(" ".join(words[:100]), " ".join(words), " ".join(words[:60]))
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()} == {0, 2}

@@ -3,8 +3,8 @@
 Assigned passwords and tokens, access identifiers and long hexadecimal keys are secrets by
 their form alone. Other parts are only suspicious: a mixed string of 32 or more characters, a
 user or client name, the address of an endpoint. They are reported only where complementary
-parts lie together: an interval join within each text looks for a partner that starts within a
-scope of ``SCOPE`` characters. Everything runs in Spark expressions on the row that holds the text.
+parts lie together: an interval join within each text looks for a partner with at most ``SCOPE``
+characters in between. Everything runs in Spark expressions on the row that holds the text.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ SCOPE = 300
 
 
 def near(span: Column, others: Column) -> Column:
-    """Whether one of ``others`` starts in the scope around ``span``."""
-    return F.exists(others, lambda o: F.abs(o["start"] - span["start"]) <= SCOPE)
+    """Whether at most ``SCOPE`` characters lie between ``span`` and one of ``others``."""
+    return F.exists(others, lambda o: F.greatest(o["start"] - span["end"], span["start"] - o["end"]) <= SCOPE)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
@@ -55,7 +55,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
                                             & s["value"].rlike("[a-z]")
                                             & ~F.exists("_base", lambda b: overlaps(b, s))))
     linked = F.filter("_key", lambda s: near(s, F.col("_partners")))
-    signed = F.filter(F.concat("_account", "_endpoint"), lambda s: near(s, F.concat("_key", "_assign", "_access")))
+    # A hexadecimal name is no partner of itself.
+    signed = F.filter(F.concat("_account", "_endpoint"), lambda s: near(s, F.concat(
+        "_key", "_assign", "_access", F.filter("_hex", lambda h: ~overlaps(h, s)))))
     return (rows.withColumn("secrets", ordered(F.concat("_base", linked, signed), BASE + WEAK, True))
             .drop(text, "_weak_text", "_partners", "_base", *(f"_{k}" for k in BASE + WEAK)))
 

@@ -247,9 +247,23 @@ def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``documents`` with one row of each component of near copies: that of the smallest id.
+    """``documents`` with exactly one row of each component of near copies: one of the smallest id.
 
-    Of repeated rows with this id one stays. Rows without an id or without words stay as they are.
+    Rows that share an id but not the text count as different documents. Rows without an id or
+    without words stay as they are.
     """
-    kept = near_duplicates(documents, width, percent).where("n_shingles > 0 and doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_anti")
+    spark = documents.sparkSession
+    root = run_folder(spark, "distinct")
+    rows = documents.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width, percent)
+    components = found.where("n_shingles > 0 and doc_id is not null").select(F.col("doc_id").alias("_row"), "component_id")
+    named = rows.where("_row is not null").groupBy("_row").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    components.distinct().join(named, "_row").write.parquet(f"{root}/members")
+    members = spark.read.parquet(f"{root}/members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("id", "_row", "copies")).alias("first")).select("first.*")
+    # Of equal rows with the same id all are taken out and one is put back.
+    members.join(first.where("copies = 1"), "_row", "left_anti").select("_row").write.parquet(f"{root}/out")
+    first.where("copies > 1").select("_row").write.parquet(f"{root}/back")
+    out, back = (spark.read.parquet(f"{root}/{x}") for x in ("out", "back"))
+    one_each = rows.join(back, "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.join(out, "_row", "left_anti").unionByName(one_each).drop("_row")

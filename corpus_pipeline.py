@@ -20,9 +20,12 @@ from fxspark.session import run_folder
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is more likely good than bad."""
+    """Documents whose text is more likely good than bad; all of them if the labels are too few to tell."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~quality.held_out(F.col("doc_id")))
-    scored = quality.score_quality(docs, quality.fit_rules(docs, labels))
+    model = quality.fit_rules(docs, labels)
+    if not model.rules:
+        return docs
+    scored = quality.score_quality(docs, model)
     return scored.where("score >= 0.5").select(docs.columns)
 
 

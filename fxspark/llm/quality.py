@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import log
 from operator import add, and_
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -89,7 +90,7 @@ def fit_rules(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     counts = {r["label"]: r["count"] for r in training.groupBy("label").count().collect()}
     good, bad = counts.get(1.0, 0), counts.get(0.0, 0)
     if min(good, bad) < 10:
-        return RuleEnsemble(0.0 if good == bad else float(good > bad) * 2 - 1, ())
+        return RuleEnsemble(log((good + 1) / (bad + 1)), ())
     grown = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(training)
     rules = sorted({rule for _, tree in grown_trees(grown) for rule in conditions(tree)})
     told = training.select("label", array_to_vector(F.array(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from fxspark.llm import quality
 
 
 def test_stages_build_on_each_other(spark, sf001):
@@ -22,3 +23,12 @@ def test_copies_with_a_fifth_of_text_appended_are_removed(spark, documents):
     words = [f"w{i}" for i in range(120)]
     docs = documents(" ".join(words[:100]), " ".join(words), " ".join(words[:60]))
     assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()} == {0, 2}
+
+
+def test_quality_stage_keeps_all_documents_without_enough_labels(spark, documents, tmp_path):
+    docs = documents(*(f"text {i}" for i in range(10)))
+    docs.selectExpr("doc_id", "int(doc_id = 0) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.good_documents(spark, docs, str(tmp_path)).count() == 10
+    model = quality.fit_rules(docs, spark.read.parquet(f"{tmp_path}/labels.parquet"))
+    score = quality.score_quality(docs, model).first().score
+    assert abs(score - 2 / 12) < 1e-9

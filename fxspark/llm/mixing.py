@@ -36,7 +36,8 @@ def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str
     largest of (budget left) / (weight left) as siblings are met in the order of supply by weight.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    nodes = leaves.withColumn("quota", F.least(budget, F.sum("supply").over(Window.partitionBy())).cast("double"))
+    supply = leaves.agg(F.sum("supply").alias("_all"))
+    nodes = leaves.crossJoin(F.broadcast(supply)).withColumn("quota", F.least(budget, "_all").cast("double")).drop("_all")
     for depth, (level, name) in enumerate(zip(levels, names)):
         path = [F.col(x) for x in levels[:depth + 1]]
         given = weights.get(level, {})
@@ -80,12 +81,13 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[str
     place = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.col("doc_id"), F.octet_length("text"))
     in_range = lambda epoch: F.pmod(place(epoch), F.lit(RANGES)).cast("int")
 
-    totals = rows.groupBy(*names).agg(F.sum("_tokens").alias("total"))
+    root = run_folder(spark, "mixing")
+    rows.groupBy(*names).agg(F.sum("_tokens").alias("total")).write.parquet(f"{root}/totals")
+    totals = spark.read.parquet(f"{root}/totals")
     leaves = totals.withColumn("supply", F.col("total") * max_epochs)
-    every = F.sum("total").over(Window.partitionBy()) * budget_share
+    every = totals.agg((F.sum("total") * budget_share).alias("_every"))
     named = {name: weights.get(level, {}) for name, level in zip(names, levels)}
-    root = run_folder(spark, "mixing")
-    quotas = share_budgets(leaves.withColumn("_every", every), names, named, F.col("_every"))
+    quotas = share_budgets(leaves.crossJoin(F.broadcast(every)), names, named, F.col("_every"))
     (quotas.withColumn("_full", F.floor(F.col("quota") / F.col("total")).cast("int"))
      .withColumn("_left", F.col("quota") - F.col("_full") * F.col("total"))
      .select(*names, "_full", "_left").write.parquet(f"{root}/quotas"))

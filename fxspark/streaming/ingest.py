@@ -23,7 +23,6 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from fxspark.functions.columns import iso_date, latest_run, run_parts
 from fxspark.operators import quality
@@ -69,14 +68,6 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def _run(query: StreamingQuery) -> StreamRun:
-    """Wait until the available input is consumed. Input rows and batches come from the query's
-    own progress reports, of which Spark keeps the latest ones."""
-    query.awaitTermination()
-    reports = query.recentProgress
-    return StreamRun(sum(p.numInputRows for p in reports), len(reports))
-
-
 def _append_new_quotes(stream: DataFrame, to_quotes: Callable[[DataFrame], DataFrame], out_path: str,
                        checkpoint: str, counts: dict[str, Column], quarantine_path: str | None = None) -> StreamRun:
     """Append each micro-batch's quotes that no earlier batch has stored.
@@ -143,12 +134,6 @@ def payload_ingest_stream(stream: DataFrame, out_path: str, checkpoint: str,
     return _append_new_quotes(stream, quotes, out_path, checkpoint, {"input_rows": F.count(F.lit(1))})
 
 
-def _changelog_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
-    return write
-
-
 def read_changelog(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
     """The newest row per key from an update-mode change log."""
     log = spark.read.parquet(path)
@@ -158,10 +143,28 @@ def read_changelog(spark: SparkSession, path: str, key: Sequence[str]) -> DataFr
 
 
 def _run_update(agg: DataFrame, path: str, checkpoint: str) -> StreamRun:
+    """Log each micro-batch's changed rows until the available input is consumed.
+
+    A batch holds aggregates, so its input rows come from the query's progress reports. Spark keeps
+    only the latest ones; they are read at each batch, before any can be dropped.
+    """
     _use_rocksdb(agg.sparkSession)
-    q = (agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(path))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run(q)
+    query, done, rows = None, [], {}
+
+    def read_reports() -> None:
+        if query is not None:
+            rows.update({(p.batchId, p.timestamp): p.numInputRows for p in query.recentProgress})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        read_reports()
+        batch.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+        done.append(batch_id)
+
+    query = (agg.writeStream.outputMode("update").foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    read_reports()
+    return StreamRun(sum(rows.values()), len(done))
 
 
 def market_snapshot_stream(stream: DataFrame, path: str, checkpoint: str) -> StreamRun:

@@ -83,3 +83,17 @@ def test_incremental_ingest_counts_quarantined_rows(spark, sf001, tmp_path):
     assert run.quarantined == {"corrupt_rows": counts.corrupt_rows,
                                "bad_date_rows": counts.bad_date_rows}
     assert spark.read.parquet(str(tmp_path / "bad")).count() == counts.bad_rows
+
+
+def test_snapshot_counts_sum_rows_of_more_batches_than_spark_reports(spark, tmp_path):
+    # Made-up snapshot rows, two in each of five files.
+    for i in range(5):
+        spark.createDataFrame([{"snapshot_file": f"f{i}"}] * 2, SNAPSHOT_QUOTES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, 2)
+    try:
+        stream = ingest.file_stream(spark, f"{tmp_path}/in", SNAPSHOT_QUOTES, max_files_per_trigger=1)
+        run = ingest.snapshot_counts_stream(stream, f"{tmp_path}/log", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.unset(kept)
+    assert (run.input_rows, run.batches) == (10, 5)

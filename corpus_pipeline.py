@@ -47,9 +47,9 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to exactly its text."""
     spec = tokenizer_text("byte_bpe_50k.json")
-    decoded = bpe.decode_documents(bpe.encode_documents(docs, spec), spec)
-    return decoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
+    return bpe.encode_and_decode(docs, spec).select(
+        "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless"))
 
 
 STAGES = [

@@ -5,25 +5,32 @@ merge rank of every neighbouring pair; the lowest rank (leftmost on ties) is mer
 first, its new neighbours join the queue, and entries whose pair has meanwhile
 changed are skipped when they surface. Decoding concatenates the vocabulary strings.
 
-Words repeat, so each Python worker keeps a bounded memo of encoded words. Tasks
-need only their own rows: no shuffle, and a lost executor costs its running tasks.
+Words repeat, so each Python worker keeps a memo of encoded words, bounded in bytes. Texts are
+handled in pieces of a few megabytes, and encoding and decoding share one pass, so a worker's
+memory depends on neither the table nor the size of Spark's batches. Tasks need only their own
+rows: no shuffle, and a lost executor costs its running tasks.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxspark.llm.names import free_names
 from fxspark.llm.vocabulary import WHITE_SPACE, RecentValues, byte_characters, parsed, token_bytes, tokenizer_text
 
+#: Bytes of the texts, or of the ids, that are handled at a time; a longer text is handled alone.
+PIECE = 4 << 20
 #: How byte-level vocabularies split a text into words: contractions, then runs of letters,
 #: numbers or other signs with at most one leading space, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -120,16 +127,40 @@ def decode_ids(ids: list[int], strings: dict[int, bytes]) -> str:
     return b"".join(map(strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in slices of about ``PIECE`` bytes."""
+    for batch in batches:
+        text = pa.types.is_string(batch.type) or pa.types.is_large_string(batch.type)
+        sizes = pc.fill_null(pc.binary_length(batch) if text else pc.multiply(pc.list_value_length(batch), 4), 0)
+        numbers = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // PIECE
+        edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+def token_ids(texts: pa.Array, own: BytePairEncoder) -> pa.ListArray:
+    """Token ids of texts; a repeated text that follows its copy isn't encoded again."""
+    ids, last = [np.empty(0, np.int32)], ""
+    for text in texts:
+        text = text.as_py() or ""
+        ids.append(ids[-1] if text == last else own.encode(text))
+        last = text
+    ends = np.cumsum([0, *map(len, ids[1:])], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+
+
+def texts_of(ids: pa.ListArray, strings: dict[int, bytes]) -> pa.Array:
+    """The texts that lists of token ids stand for."""
+    return pa.array([decode_ids(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [], strings)
+                     for x in ids], pa.string())
+
+
 def encode(spark: SparkSession, text: Column | str, spec: str) -> Column:
     """Token ids (array<int>) of a string column; null and empty texts give an empty array."""
     shared = spark.sparkContext.broadcast(spec)
 
     @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        own = encoder(shared.value)
-        ids = [own.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (token_ids(texts, encoder(shared.value)) for texts in pieces(batches))
 
     return ids_of(text)
 
@@ -139,14 +170,25 @@ def decode(spark: SparkSession, ids: Column | str, spec: str) -> Column:
     shared = spark.sparkContext.broadcast(spec)
 
     @F.arrow_udf("string")
-    def text_of(lists: pa.Array) -> pa.Array:
-        strings = vocabulary_strings(shared.value)
-        return pa.array([decode_ids(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [], strings)
-                         for x in lists], pa.string())
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (texts_of(lists, vocabulary_strings(shared.value)) for lists in pieces(batches))
 
     return text_of(ids)
 
 
+def round_trip(spark: SparkSession, text: Column | str, spec: str) -> Column:
+    """struct<ids, decoded>: token ids of a string column and the text decoded from them, in one pass."""
+    shared = spark.sparkContext.broadcast(spec)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in pieces(batches):
+            ids = token_ids(texts, encoder(shared.value))
+            yield pa.StructArray.from_arrays([ids, texts_of(ids, vocabulary_strings(shared.value))], ["ids", "decoded"])
+
+    return both(text)
+
+
 def encode_documents(documents: DataFrame, spec: str) -> DataFrame:
     """``documents`` with ``ids``, the token ids of each whole text.
 
@@ -163,11 +205,18 @@ def decode_documents(encoded: DataFrame, spec: str) -> DataFrame:
     return encoded.withColumn("decoded", decode(encoded.sparkSession, ids, spec))
 
 
+def encode_and_decode(documents: DataFrame, spec: str) -> DataFrame:
+    """``documents`` with ``ids`` and ``decoded``, as the two functions above give them, by one Python step."""
+    (both,) = free_names(documents, "both")
+    return (documents.withColumn(both, round_trip(documents.sparkSession, "text", spec))
+            .withColumns({"ids": F.col(f"{both}.ids"), "decoded": F.col(f"{both}.decoded")}).drop(both))
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text decoded from them."""
     spec = tokenizer_text("byte_bpe_50k.json")
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return decode_documents(encode_documents(documents, spec), spec).select(
+    return encode_and_decode(documents, spec).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

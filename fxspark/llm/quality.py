@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxspark.llm.names import free_names
 from fxspark.llm.trees import conditions, grown_trees
 from fxspark.session import shared_root
 
@@ -41,9 +42,9 @@ def statistics(text: Column) -> dict[str, Column]:
     }
 
 
-def with_statistics(documents: DataFrame) -> DataFrame:
-    """``documents`` with the array column ``statistics``."""
-    return documents.withColumn("statistics", F.array(*(c.cast("double") for c in statistics(F.col("text")).values())))
+def with_statistics(documents: DataFrame, into: str = "statistics") -> DataFrame:
+    """``documents`` with the array column ``into``."""
+    return documents.withColumn(into, F.array(*(c.cast("double") for c in statistics(F.col("text")).values())))
 
 
 @dataclass(frozen=True)
@@ -108,9 +109,10 @@ def held_out(doc_id: Column) -> Column:
 def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
     """``documents`` with ``score``, the probability (0 to 1) that a text is good.
 
-    Null texts score as empty ones. An input column named ``score`` is replaced.
+    Null texts score as empty ones. An input column named ``score`` is replaced, all others stay.
     """
-    return (with_statistics(documents).withColumn("score", model.score(F.col("statistics"))).drop("statistics"))
+    (told,) = free_names(documents, "statistics")
+    return with_statistics(documents, told).withColumn("score", model.score(F.col(told))).drop(told)
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

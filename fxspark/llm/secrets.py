@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxspark.llm.names import with_result
 from fxspark.llm.spans import add_matches, ordered, overlaps, redacted, written
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -37,6 +38,11 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     Null and empty texts have none. Repeated rows and other columns are kept; an input column
     named ``secrets`` is replaced.
     """
+    return with_result(documents, add_secrets, "secrets")
+
+
+def add_secrets(documents: DataFrame) -> DataFrame:
+    """The same for a frame whose other columns can't clash with those in use here."""
     text, whole = "_scan_text", F.col("_scan_text")
     rows = documents.withColumn(text, F.coalesce("text", F.lit("")))
     rows = add_matches(rows, text, "_assign", "assign", ASSIGN)
@@ -63,8 +69,9 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
-    """``documents`` with every reported secret replaced by its kind in brackets."""
-    return find_secrets(documents).withColumn("text", redacted(F.col("text"), F.col("secrets"))).drop("secrets")
+    """``documents`` with every reported secret replaced by its kind in brackets; all other columns stay."""
+    clean = lambda rows: add_secrets(rows).withColumn("text", redacted(F.col("text"), F.col("secrets")))
+    return with_result(documents, clean, "text").select(documents.columns)
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

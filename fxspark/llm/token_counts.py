@@ -71,7 +71,7 @@ class CountingTransducer:
         self.words = regex.compile(split).findall
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.chunks = re.compile(f"[^{WHITE_SPACE}]+").findall
-        self.of_chunk = RecentValues(self._chunk, 400_000)
+        self.of_chunk = RecentValues(self._chunk)
 
     def _reset(self) -> None:
         start = ((0, -1, 0),)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from sys import getsizeof
 
 #: Characters with Unicode's White_Space property, as a regular-expression class body.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -32,9 +33,8 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
 
 
-@lru_cache(maxsize=4)
 def parsed(spec: str) -> dict:
-    """The tokenizer file as a dictionary; one parse per file and process."""
+    """The tokenizer file as a dictionary, many times its length; callers keep only their own tables of it."""
     return json.loads(spec)
 
 
@@ -45,22 +45,29 @@ def token_bytes(token: str) -> bytes:
 
 
 class RecentValues(dict):
-    """A memo of ``make(key)`` that holds at most two generations of ``size`` entries.
+    """A memo of ``make(key)`` that takes at most about twice ``size`` bytes.
 
     A full generation becomes the old one, from which keys still in use are
-    taken back, so frequent keys stay and memory has a fixed bound.
+    taken back, so frequent keys stay. Keys of more than ``longest`` characters hardly
+    ever come back and aren't kept.
     """
 
-    def __init__(self, make, size: int = 200_000):
+    #: Bytes of a dictionary entry besides its key and value.
+    ENTRY = 100
+
+    def __init__(self, make, size: int = 16 << 20, longest: int = 100):
         super().__init__()
-        self.make, self.size, self.old = make, size, {}
+        self.make, self.size, self.longest, self.old, self.used = make, size, longest, {}, 0
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.make(key)
         value = self.old.get(key)
         if value is None:
             value = self.make(key)
-        if len(self) >= self.size:
-            self.old = dict(self)
+        if self.used >= self.size:
+            self.old, self.used = dict(self), 0
             self.clear()
         self[key] = value
+        self.used += getsizeof(key) + getsizeof(value) + self.ENTRY
         return value

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+from sys import getsizeof
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fxspark.llm import bpe
 from fxspark.llm.bpe import decode_documents, decode_ids, encode_documents, encoder, vocabulary_strings
 from fxspark.llm.token_counts import count_tokens, transducer
-from fxspark.llm.vocabulary import tokenizer_text
+from fxspark.llm.vocabulary import RecentValues, tokenizer_text
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 ODD = ["", " ", "  \n\t x", "a  <|endoftext|> b", "x \n<|endoftext|>  y<|startoftext|>  ", "I'll it's THE Ünïcode ٣½ 世界 😀", "x" * 5000]
@@ -54,3 +58,32 @@ def test_columns_keep_rows_and_clashing_names(spark):
     assert encode_documents(rows.limit(0), spec).count() == 0
     counted = rows.withColumn("n", count_tokens(spark, "text", tokenizer_text(WORD_BPE)))
     assert sorted(r.n for r in counted.collect()) == [0, 0, 2]
+
+
+def test_one_pass_gives_ids_and_decoded_texts(spark, documents, monkeypatch):
+    monkeypatch.setattr(bpe, "PIECE", 1000)
+    spec, texts = tokenizer_text(BYTE_BPE), [None, "a", "a", "x" * 3000, "", "a <|endoftext|>"] + made_up_texts()[:300]
+    rows = documents(*texts).withColumn("decoded", F.lit(1)).withColumn("_both", F.lit(2))
+    for r in bpe.encode_and_decode(rows, spec).collect():
+        assert r.ids == encoder(spec).encode(texts[r.doc_id] or "").tolist()
+        assert (r.decoded, r["_both"]) == (texts[r.doc_id] or "", 2)
+
+
+def test_digests_are_those_of_the_library(spark, odd):
+    other, digest = library(BYTE_BPE), lambda text: hashlib.sha256(text.encode()).hexdigest()
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
+    rows = bpe.token_digests(spark, odd).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        ids = other.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
+            len(ids), digest(",".join(map(str, ids))), digest(other.decode(ids, skip_special_tokens=False)))
+
+
+def test_memo_is_bounded_in_bytes():
+    memo = RecentValues(lambda key: key.encode(), size=100_000)
+    for i in range(20_000):
+        assert memo[f"word {i}"] == f"word {i}".encode() and memo["often"] == b"often"
+    assert memo["x" * 5000] == b"x" * 5000 and "x" * 5000 not in memo
+    held = sum(getsizeof(k) + getsizeof(v) for part in (memo, memo.old) for k, v in part.items())
+    assert 50_000 < held < 200_000 and "often" in memo

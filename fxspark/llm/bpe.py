@@ -31,6 +31,8 @@ from fxspark.llm.vocabulary import WHITE_SPACE, RecentValues, byte_characters, p
 
 #: Bytes of the texts, or of the ids, that are handled at a time; a longer text is handled alone.
 PIECE = 4 << 20
+#: Bytes of each generation of the two memos of encoded words.
+MEMO = 32 << 20
 #: How byte-level vocabularies split a text into words: contractions, then runs of letters,
 #: numbers or other signs with at most one leading space, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -85,8 +87,8 @@ class BytePairEncoder:
         self.runs = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+").findall
         self.words = regex.compile(WORDS.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\S", f"[^{WHITE_SPACE}]")
                                    .replace(r"\s", f"[{WHITE_SPACE}]")).findall
-        self.of_word = RecentValues(self._word)
-        self.of_run = RecentValues(lambda run: b"".join(map(self.of_word.__getitem__, self.words(run))))
+        self.of_word = RecentValues(self._word, MEMO)
+        self.of_run = RecentValues(lambda run: b"".join(map(self.of_word.__getitem__, self.words(run))), MEMO)
 
     def _word(self, word: str) -> bytes:
         return packed(merge_symbols([self.byte_ids[b] for b in word.encode()], self.merges))

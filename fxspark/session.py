@@ -62,3 +62,21 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """Path of a new sub-folder of the shared root for one run of one job; its first writer creates it."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """(file system, path) as Spark itself resolves ``path``, for questions that no reader answers."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return named.getFileSystem(spark._jsc.hadoopConfiguration()), named
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; without one it lies on Spark's default file system."""
+    system, named = file_system(spark, path)
+    return system.makeQualified(named).toString()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``."""
+    system, named = file_system(spark, path)
+    return system.exists(named)

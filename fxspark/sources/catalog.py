@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.schemas import ANALYSIS_COLUMNS, PROCESSED_RATES_DDL
+from fxspark.session import qualified
 
 DEFAULT_DATABASE = "currency_analytics_processed"
 DEFAULT_TABLE = "processed_currency_rates"
@@ -49,7 +50,7 @@ def catalog_register(spark: SparkSession, path: str, database: str = DEFAULT_DAT
     if spark.catalog.tableExists(name):
         location = (spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
                     .where(F.col("col_name") == "Location").select("data_type").first())
-        if location is None or location[0].rstrip("/") != _qualified(path).rstrip("/"):
+        if location is None or location[0].rstrip("/") != qualified(spark, path).rstrip("/"):
             spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
@@ -58,10 +59,6 @@ def catalog_register(spark: SparkSession, path: str, database: str = DEFAULT_DAT
     return name
 
 
-def _qualified(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else f"file:{path}"
-
-
 def table_partitions(spark: SparkSession, name: str) -> DataFrame:
     """Partitions the catalog knows for ``name`` with their row counts, from the table itself."""
     return (spark.table(name).groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))

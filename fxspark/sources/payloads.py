@@ -9,26 +9,52 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxspark.functions.columns import col, utc_text
 from fxspark.lookups import DEFAULT_BASE
-from fxspark.schemas import PAYLOAD
+from fxspark.schemas import CORRUPT_COLUMN, PAYLOAD
+from fxspark.sources.snapshots import rate_from_text
 
 DEFAULT_START = "2023-01-01"
+_TEXT_PAYLOAD = T.StructType([*PAYLOAD.fields[:3], T.StructField(
+    "rates", T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))])
+_WRAPPED_PAYLOADS = T.StructType([T.StructField("r", T.ArrayType(_TEXT_PAYLOAD))])
+
+
+def payload_file_name(fetched_at: str | Column, payload_id: str | Column) -> Column:
+    """``year=YYYY/month=MM/payload_YYYYMMDD_HHMMSS_<id>.json`` for a response fetched at a UTC instant."""
+    stamp = lambda fmt: utc_text(fetched_at, fmt)
+    return F.concat(F.lit("year="), stamp("yyyy"), F.lit("/month="), stamp("MM"), F.lit("/payload_"),
+                    stamp("yyyyMMdd_HHmmss"), F.lit("_"), col(payload_id).cast("string"), F.lit(".json"))
 
 
 def payload_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read saved payload documents (one JSON document per file) with a fixed schema.
+    """Saved rate-service responses, one JSON document a file, with the readable ones decoded.
 
-    Inference would turn every date into a struct field, so the nested map
-    schema is always passed. Missing ``base`` becomes EUR, missing ``rates`` empty.
+    Missing ``base`` becomes EUR, missing ``rates`` empty; a rate may be written as a number or as a
+    string. ``fetched_on`` is the UTC date in names by ``payload_file_name``, else NULL. A
+    file that holds anything but one JSON object has all of these NULL and its whole text in
+    ``_corrupt_record``. Every file is parsed on its own, so a broken one costs no other. Spark
+    passes over files of no length.
     """
-    raw = spark.read.schema(PAYLOAD).option("multiLine", True).json(path)
-    return raw.select(
-        F.coalesce("base", F.lit(DEFAULT_BASE)).alias("base"),
-        "start_date", "end_date",
-        F.coalesce("rates", F.create_map().cast(PAYLOAD["rates"].dataType)).alias("rates"),
-    )
+    texts = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json").text(path, wholetext=True)
+    name = F.col("_metadata.file_name")
+    # As the only element of an outer array, whatever follows the document breaks the syntax or makes a second element.
+    documents = F.from_json(F.concat(F.lit('{"r":['), "value", F.lit("]}")), _WRAPPED_PAYLOADS)["r"]
+    parsed = texts.select(name.alias("file"), "value", documents.alias("_documents"))
+    document = F.when((F.size("_documents") == 1) & F.ltrim(F.regexp_replace("value", r"^\s+", "")).startswith("{"),
+                      F.col("_documents")[0])
+    stamp = F.regexp_extract("file", r"payload_([0-9]{4})([0-9]{2})([0-9]{2})_[0-9]{6}_", 0)
+    rates = F.transform_values("_document.rates", lambda _, day: F.transform_values(day, lambda _, rate: rate_from_text(rate)))
+    found = lambda value, default: F.when(F.col("_document").isNotNull(), F.coalesce(value, default))
+    return parsed.withColumn("_document", document).select(
+        "file", F.when(stamp != "", F.concat_ws("-", F.substring(stamp, 9, 4), F.substring(stamp, 13, 2), F.substring(stamp, 15, 2)))
+        .alias("fetched_on"),
+        found(F.col("_document.base"), F.lit(DEFAULT_BASE)).alias("base"),
+        F.col("_document.start_date").alias("start_date"), F.col("_document.end_date").alias("end_date"),
+        found(rates, F.create_map().cast(PAYLOAD["rates"].dataType)).alias("rates"),
+        F.when(F.col("_document").isNull(), F.col("value")).alias(CORRUPT_COLUMN))
 
 
 def payload_flatten(payloads: DataFrame, start: str | Column = DEFAULT_START,

@@ -66,7 +66,6 @@ def test_payload_scan_defaults(spark, tmp_path):
     scanned = payloads.payload_scan(spark, str(tmp_path))
     rows = {r.start_date: r for r in scanned.collect()}
     assert rows["2023-01-04"].base == "EUR" and rows["2023-01-04"].rates == {}
-    flat = payloads.payload_flatten(scanned.withColumn("fetched_at", F.lit("2023-01-05 00:00:00")
-                                                       .cast("timestamp")), start="2023-01-01")
+    flat = payloads.payload_flatten(scanned, start="2023-01-01", end="2023-01-05")
     assert sorted((r.date, r.target_currency, r.exchange_rate) for r in flat.collect()) == [
         ("2023-01-02", "JPY", 140.0), ("2023-01-02", "USD", 1.1), ("2023-01-03", "USD", 1.2)]

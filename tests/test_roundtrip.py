@@ -74,6 +74,13 @@ def test_snapshot_file_scan_matches_python_json(spark, sf001):
     assert not compare(got, want)
 
 
+def test_indented_files_are_read_whole(spark, sf001, tmp_path):
+    files = tables.snapshot_files(spark, sf001).limit(8)
+    snapshots.write_text_files(files.select(F.col("file_key").alias("path"), F.col("body").alias("text")), str(tmp_path))
+    assert any("\n" in f.body for f in files.collect())
+    assert not compare(spark_rows(snapshots.raw_json_scan(spark, str(tmp_path))), spark_rows(snapshots.snapshot_file_scan(files)))
+
+
 def test_snapshot_file_etl_equals_rate_table_over_scanned_rows(spark, sf001, tmp_path):
     scanned = snapshots.snapshot_file_scan(tables.snapshot_files(spark, sf001))
     scanned.coalesce(1).write.parquet(str(tmp_path / "snapshot_quotes.parquet"))

@@ -62,32 +62,34 @@ def _month_key(col_year: str = "year", col_month: str = "month"):
     return F.col(col_year) * 100 + F.col(col_month)
 
 
-def refreshed_rows(base: DataFrame, first_month: tuple[int, int], warmup: int = 30) -> DataFrame:
+def refreshed_rows(base: DataFrame, first_month: tuple[int, int], warmup: int = 30, by_partition: bool = False) -> DataFrame:
     """Rate-table rows from ``first_month`` on, computed from base rates with a warm-up tail.
 
     Each series keeps its last ``warmup`` rows before the month as history, so
-    returns, 30-row averages and volatility match a full rebuild exactly.
+    returns, 30-row averages and volatility match a full rebuild exactly. With ``by_partition``,
+    ``base`` is partitioned by the year and month of its trade dates, and scans skip other months.
     """
-    key = first_month[0] * 100 + first_month[1]
-    month = F.year("trade_date") * 100 + F.month("trade_date")
-    quotes = base.select(*QUOTE_KEY)
-    recent = quotes.where(month >= key)
+    first_day = F.make_date(F.lit(first_month[0]), F.lit(first_month[1]), F.lit(1))
+    later, earlier = F.col("trade_date") >= first_day, F.col("trade_date") < first_day
+    if by_partition:
+        key = first_month[0] * 100 + first_month[1]
+        later, earlier = later & (_month_key() >= key), earlier & (_month_key() < key)
     back = Window.partitionBy("target_currency").orderBy(
         F.col("trade_date").desc(), F.col("exchange_rate").desc_nulls_last(),
         F.col("base_currency").desc_nulls_last())
-    tail = (quotes.where(month < key)
+    tail = (base.where(earlier).select(*QUOTE_KEY)
             .withColumn("_back", F.row_number().over(back))
             .where(F.col("_back") <= warmup).drop("_back"))
-    rebuilt = features.rate_table(recent.unionByName(tail))
-    return rebuilt.where(_month_key() >= key).select(*PROCESSED_COLUMNS)
+    rebuilt = features.rate_table(base.where(later).select(*QUOTE_KEY).unionByName(tail))
+    return rebuilt.where(F.col("trade_date") >= first_day).select(*PROCESSED_COLUMNS)
 
 
-def refresh_partitions(base: DataFrame, published_path: str, first_month: tuple[int, int] | None
-                       ) -> DataFrame | None:
+def refresh_partitions(base: DataFrame, published_path: str, first_month: tuple[int, int] | None,
+                       by_partition: bool = False) -> DataFrame | None:
     """Overwrite the published partitions from ``first_month`` on; earlier ones stay untouched."""
     if first_month is None:
         return None
     shared_root(base.sparkSession)
-    rows = refreshed_rows(base, first_month).checkpoint()
+    rows = refreshed_rows(base, first_month, by_partition=by_partition).checkpoint()
     parquet_partitioned_write(rows, published_path, dynamic=True)
     return rows

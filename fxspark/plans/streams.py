@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fxspark.plans import common
 from fxspark.plans import ingest as ingest_plans
+from fxspark.schemas import PROCESSED_COLUMNS, QUOTE_KEY
 from fxspark.session import run_folder
 from fxspark.sources import tables
-from fxspark.streaming import ingest
+from fxspark.streaming import ingest, rate_table
 
 LOG = logging.getLogger(__name__)
 
@@ -30,14 +31,23 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ingest.incremental_ingest(_stream(spark, tables_dir, tables.SNAPSHOT_QUOTES), f"{out}/quotes",
                                     f"{out}/checkpoint", quarantine_path=f"{out}/quarantine")
     LOG.info("incremental ingest: %d rows in %d batches, quarantined %s", run.input_rows, run.batches, run.quarantined)
-    return spark.read.parquet(f"{out}/quotes").drop("_batch")
+    return ingest.stored_quotes(spark, f"{out}/quotes").select(*QUOTE_KEY, "year", "month")
+
+
+def rate_table_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published rate table after the stored snapshot rows have streamed in."""
+    out = run_folder(spark, "rate_table_incremental")
+    run = rate_table.rate_table_stream(_stream(spark, tables_dir, tables.SNAPSHOT_QUOTES), f"{out}/quotes", f"{out}/table",
+                                       f"{out}/checkpoint", f"{out}/quarantine")
+    LOG.info("rate table: %d rows in %d batches, quarantined %s", run.input_rows, run.batches, run.quarantined)
+    return spark.read.parquet(f"{out}/table").select(*PROCESSED_COLUMNS)
 
 
 def streaming_payload_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_folder(spark, "streaming_payload_ingest")
     ingest.payload_ingest_stream(_stream(spark, tables_dir, tables.RATE_PAYLOADS),
                                  f"{out}/quotes", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/quotes").drop("_batch")
+    return ingest.stored_quotes(spark, f"{out}/quotes").select(*QUOTE_KEY)
 
 
 def streaming_market_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +72,8 @@ SELECT *, CAST(year(trade_date) AS INTEGER) AS year, CAST(month(trade_date) AS I
 FROM ({common.DEDUPE_RATES_SQL})
 """
 
+RATE_TABLE_INCREMENTAL_SQL = common.PROCESSED_RATES_SQL
+
 STREAMING_PAYLOAD_INGEST_SQL = ingest_plans.PAYLOAD_QUOTES_SQL
 
 STREAMING_MARKET_SNAPSHOT_SQL = """

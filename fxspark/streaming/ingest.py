@@ -4,7 +4,7 @@ All queries read files as they arrive and keep their progress in a
 checkpoint folder, so a stopped or failed run resumes exactly where it left
 off. None uses a watermark: snapshots replay old dates and revised rates can
 arrive late, and both must still be applied. The loads of new quotes compare each
-micro-batch with the table stored so far, so they need no state of their own.
+micro-batch with the stored quotes of its trade months, so they need no state of their own.
 
 Aggregated views (latest quote, per-file counts) run in update mode and
 append each micro-batch's changed rows to a change log keyed by batch id;
@@ -15,6 +15,7 @@ failure replaces that batch's folder, so the log stays exactly-once.
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,10 +28,15 @@ from pyspark.sql import types as T
 from fxspark.functions.columns import iso_date, latest_run, run_parts
 from fxspark.operators import quality
 from fxspark.schemas import QUOTE_KEY
+from fxspark.session import file_system, path_exists
+from fxspark.sources.catalog import parquet_partitioned_write
 from fxspark.sources.payloads import DEFAULT_START, payload_flatten
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+#: The quote table; year and month are those of the trade date.
+QUOTE_TABLE = ("trade_date date, base_currency string, target_currency string, exchange_rate double, "
+               "year int, month int, _batch string")
 
 
 @dataclass
@@ -48,50 +54,80 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(path):
+    system, named = file_system(spark, path)
+    if system.exists(named) and system.getFileStatus(named).isFile():
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
-def _is_file(path: str) -> bool:
-    from pyarrow import fs as pafs
+def _use_rocksdb(spark: SparkSession) -> None:
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
-    try:
-        filesystem, p = pafs.FileSystem.from_uri(path)
-    except (ValueError, TypeError):
-        filesystem, p = pafs.LocalFileSystem(), path
-    return filesystem.get_file_info(p).type == pafs.FileType.File
 
+def _run_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name kept inside the checkpoint, so that a new checkpoint never reuses the names of old batches."""
+    path = f"{checkpoint}/run-name"
+    if not path_exists(spark, path):
+        spark.createDataFrame([(uuid.uuid4().hex[:12],)], "name string").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()[0]
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+def months_of(quotes: DataFrame) -> list[int]:
+    """The trade months of quotes, as year * 100 + month; at most one for each month of the calendar."""
+    return sorted(r[0] for r in quotes.select(F.col("year") * 100 + F.col("month")).distinct().collect())
+
+
+def stored_quotes(spark: SparkSession, path: str, months: Sequence[int] | None = None) -> DataFrame:
+    """The quote table, or the partitions of the given ``months`` alone."""
+    stored = spark.read.schema(QUOTE_TABLE).parquet(path)
+    return stored if months is None else stored.where((F.col("year") * 100 + F.col("month")).isin(*months))
+
+
+def unseen_quotes(quotes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Quotes of a batch that equal no stored one, NULLs compared as equal."""
+    same = [quotes[c].eqNullSafe(stored[c]) for c in [*QUOTE_KEY, "year", "month"]]
+    return quotes.join(stored, reduce(and_, same), "left_anti")
 
 
-def _append_new_quotes(stream: DataFrame, to_quotes: Callable[[DataFrame], DataFrame], out_path: str,
-                       checkpoint: str, counts: dict[str, Column], quarantine_path: str | None = None) -> StreamRun:
+def append_new_quotes(stream: DataFrame, to_quotes: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
+                      counts: dict[str, Column], quarantine_path: str | None = None,
+                      around: Callable[[str, list[int], Callable[[], None]], None] | None = None) -> StreamRun:
     """Append each micro-batch's quotes that no earlier batch has stored.
 
-    Repeats within a batch collapse before the shuffle; the rest is compared with the stored
-    table, except for the batch's own folder, so a batch that is retried rewrites itself in
-    full. ``counts`` are aggregates over a batch's input; they are stored beside the checkpoint
-    and add up over any number of batches.
+    The table is partitioned by year and month of the trade date and then by batch. Repeats
+    within a batch collapse before the shuffle; the rest is compared with the stored quotes of
+    the same months, except for the batch's own, so a batch that is retried rewrites itself in full.
+    ``counts`` are aggregates over a batch's input; they are stored beside the checkpoint
+    and add up over any number of batches. ``around`` gets the batch's name, the months of its new
+    quotes and the step that appends them, for work that belongs with it.
     """
-    done = []
+    spark, done = stream.sparkSession, []
+    run = _run_name(spark, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = to_quotes(batch).distinct()
-        if batch_id:
-            stored = batch.sparkSession.read.parquet(out_path).where(F.col("_batch") != batch_id)
-            same = [fresh[c].eqNullSafe(stored[c]) for c in QUOTE_KEY]
-            fresh = fresh.join(stored, reduce(and_, same), "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{out_path}/_batch={batch_id}")
+        name = f"{run}-{batch_id}"
+        quotes = to_quotes(batch).withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")}).distinct().persist()
+        fresh = quotes
+        if path_exists(spark, out_path):
+            stored = stored_quotes(spark, out_path, months_of(quotes)).where(F.col("_batch") != name)
+            fresh = unseen_quotes(quotes, stored).persist()
+
+        def append() -> None:
+            parquet_partitioned_write(fresh.withColumn("_batch", F.lit(name)), out_path, ("year", "month", "_batch"), dynamic=True)
+
+        if around is None:
+            append()
+        else:
+            around(name, months_of(fresh), append)
         if quarantine_path is not None:
             quality.with_reason(batch).where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{quarantine_path}/_batch={batch_id}")
+                f"{quarantine_path}/_batch={name}")
         row = batch.agg(*(c.alias(n) for n, c in counts.items())).first()
-        batch.sparkSession.createDataFrame([row]).write.mode("overwrite").parquet(f"{checkpoint}-counts/_batch={batch_id}")
+        spark.createDataFrame([row]).write.mode("overwrite").parquet(f"{checkpoint}-counts/_batch={name}")
         done.append(row)
+        fresh.unpersist()
+        quotes.unpersist()
 
     (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
@@ -100,6 +136,14 @@ def _append_new_quotes(stream: DataFrame, to_quotes: Callable[[DataFrame], DataF
     return StreamRun(rows, len(done), total or None)
 
 
+def snapshot_loader(stream: DataFrame) -> tuple[Callable[[DataFrame], DataFrame], dict[str, Column]]:
+    """How a batch of snapshot rows becomes typed quotes, and what is counted in it."""
+    reason = quality.bad_reason(stream)
+    return (lambda batch: quality.typed_rates(batch.where(quality.bad_reason(batch).isNull())), {
+        "input_rows": F.count(F.lit(1)), "corrupt_rows": F.count_if(reason == quality.REASON_CORRUPT),
+        "bad_date_rows": F.count_if(reason == quality.REASON_BAD_DATE)})
+
+
 def incremental_ingest(stream: DataFrame, out_path: str, checkpoint: str,
                        quarantine_path: str | None = None) -> StreamRun:
     """Append quotes not seen before from streamed snapshot rows to a Parquet table.
@@ -109,14 +153,8 @@ def incremental_ingest(stream: DataFrame, out_path: str, checkpoint: str,
     the trade date. Bad rows go to ``quarantine_path`` with their reason; they
     are counted in any case. Runs until the currently available input is consumed.
     """
-    def quotes(batch: DataFrame) -> DataFrame:
-        good = quality.typed_rates(batch.where(quality.bad_reason(batch).isNull()))
-        return good.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
-
-    reason = quality.bad_reason(stream)
-    return _append_new_quotes(stream, quotes, out_path, checkpoint, {
-        "input_rows": F.count(F.lit(1)), "corrupt_rows": F.count_if(reason == quality.REASON_CORRUPT),
-        "bad_date_rows": F.count_if(reason == quality.REASON_BAD_DATE)}, quarantine_path)
+    quotes, counts = snapshot_loader(stream)
+    return append_new_quotes(stream, quotes, out_path, checkpoint, counts, quarantine_path)
 
 
 def payload_ingest_stream(stream: DataFrame, out_path: str, checkpoint: str,
@@ -131,7 +169,7 @@ def payload_ingest_stream(stream: DataFrame, out_path: str, checkpoint: str,
         return flat.select(iso_date("date").alias("trade_date"), "base_currency", "target_currency",
                            "exchange_rate").where(F.col("trade_date").isNotNull())
 
-    return _append_new_quotes(stream, quotes, out_path, checkpoint, {"input_rows": F.count(F.lit(1))})
+    return append_new_quotes(stream, quotes, out_path, checkpoint, {"input_rows": F.count(F.lit(1))})
 
 
 def read_changelog(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fxspark import lookups
 from fxspark.functions.columns import label_lookup, pearson_from_moments, round_half_up, strength_band
-from fxspark.operators.pairwise import pair_sums
+from fxspark.operators.pairwise import full_matrix_moments, pair_sums
 
 
 def cell_moments(rates: DataFrame, key: str = "target_currency",
@@ -180,19 +180,6 @@ def pair_correlation(rates: DataFrame, min_overlap: int = 50, min_abs: float = 0
     return out.orderBy(F.abs("correlation").desc_nulls_last(), "currency1", "currency2")
 
 
-def all_pairs(left: DataFrame, right: DataFrame, buckets: int = 16) -> DataFrame:
-    """Every combination of a row of ``left`` with a row of ``right``, as an equi-join.
-
-    Rows of ``right`` are hashed into ``buckets``; each ``left`` row is
-    replicated once per bucket. The product is then spread over ``buckets``
-    join partitions instead of being built by one nested loop. Use it only
-    where the product itself is the wanted output (a full matrix or grid).
-    """
-    rb = right.withColumn("_pair_bucket", F.pmod(F.xxhash64(*right.columns), F.lit(buckets)))
-    lb = left.withColumn("_pair_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return lb.join(rb, "_pair_bucket").drop("_pair_bucket")
-
-
 def return_cells(frame: DataFrame) -> DataFrame:
     """Mean non-NULL return per (trade_date, currency); cells with none are left out."""
     return (frame.where(F.col("target_currency").isNotNull() & F.col("daily_return").isNotNull())
@@ -205,51 +192,25 @@ def return_dates(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("daily_return").isNotNull()).select("trade_date").distinct()
 
 
-def returns_pivot(frame: DataFrame, buckets: int = 16) -> DataFrame:
+def returns_pivot(frame: DataFrame) -> DataFrame:
     """Long form of the date x currency return grid: duplicates averaged, gaps 0.
 
-    Dates and currencies are those having at least one non-NULL return.
+    Dates and currencies are those having at least one non-NULL return. Every currency unfolds the
+    calendar, one array of all dates, so the grid is made by as many tasks as hold currencies.
     """
     cells = return_cells(frame)
-    dates = return_dates(frame)
-    codes = cells.select("target_currency").distinct()
-    grid = all_pairs(codes, dates, buckets)
+    calendar = return_dates(frame).groupBy(F.lit(1)).agg(F.collect_list("trade_date").alias("dates")).select("dates").scalar()
+    grid = cells.select("target_currency").distinct().select("target_currency", F.explode(calendar).alias("trade_date"))
     return (grid.join(cells, ["trade_date", "target_currency"], "left")
             .select("trade_date", "target_currency",
                     F.coalesce("daily_return", F.lit(0.0)).alias("daily_return")))
 
 
-def zero_filled_moments(frame: DataFrame, buckets: int = 16) -> DataFrame:
+def zero_filled_moments(frame: DataFrame) -> DataFrame:
     """Per ordered pair (currency1, currency2): D, per-code sums S and sums of squares Q,
     the product sum P over shared dates, and whether each column is constant."""
-    cells = return_cells(frame)
-    d = return_dates(frame).select(F.count(F.lit(1))).scalar()
-    per_code = cells.groupBy("target_currency").agg(
-        F.sum("daily_return").alias("S"),
-        F.sum(F.col("daily_return") * F.col("daily_return")).alias("Q"),
-        F.count(F.lit(1)).alias("cnt"),
-        F.min("daily_return").alias("lo"),
-        F.max("daily_return").alias("hi"),
-    ).withColumn("D", d)
-    per_code = per_code.withColumn(
-        "constant",
-        F.when(F.col("cnt") == F.col("D"), F.col("lo") == F.col("hi"))
-        .otherwise((F.col("lo") == 0) & (F.col("hi") == 0)),
-    )
-    unit = cells.select("trade_date", "target_currency", F.lit(1).alias("c"), F.lit(1).alias("v"),
-                        F.col("daily_return").alias("s"),
-                        (F.col("daily_return") * F.col("daily_return")).alias("q"))
-    products = pair_sums(unit).select("currency1", "currency2", F.col("sxy").alias("P"))
-    mirrored = products.unionByName(
-        products.select(F.col("currency2").alias("currency1"), F.col("currency1").alias("currency2"), "P"))
-    c1 = per_code.select(F.col("target_currency").alias("currency1"), F.col("S").alias("S1"),
-                         F.col("Q").alias("Q1"), F.col("constant").alias("const1"), "D")
-    c2 = per_code.select(F.col("target_currency").alias("currency2"), F.col("S").alias("S2"),
-                         F.col("Q").alias("Q2"), F.col("constant").alias("const2"))
-    grid = all_pairs(c1, c2, buckets)
-    diagonal = F.col("currency1") == F.col("currency2")
-    return (grid.join(mirrored, ["currency1", "currency2"], "left")
-            .withColumn("P", F.when(diagonal, F.col("Q1")).otherwise(F.coalesce("P", F.lit(0.0)))))
+    d = return_dates(frame).groupBy(F.lit(1)).agg(F.count(F.lit(1)).alias("D")).select("D").scalar()
+    return full_matrix_moments(return_cells(frame).withColumn("D", d)).withColumn("D", d)
 
 
 def covariance_from_moments(m: DataFrame) -> DataFrame:
@@ -270,18 +231,18 @@ def correlation_from_moments(m: DataFrame) -> DataFrame:
     return m.select("currency1", "currency2", r.alias("correlation"))
 
 
-def covariance_matrix(frame: DataFrame, buckets: int = 16) -> DataFrame:
+def covariance_matrix(frame: DataFrame) -> DataFrame:
     """Sample covariance of zero-filled returns for every ordered currency pair.
 
     cov(i, j) = (sum over shared dates of x_i x_j - S_i S_j / D) / (D - 1):
     zeros add nothing to the product sum, so no dense grid is built.
     """
-    return covariance_from_moments(zero_filled_moments(frame, buckets))
+    return covariance_from_moments(zero_filled_moments(frame))
 
 
-def correlation_matrix(frame: DataFrame, buckets: int = 16) -> DataFrame:
+def correlation_matrix(frame: DataFrame) -> DataFrame:
     """Pearson correlation of zero-filled returns for every ordered pair, diagonal included.
 
     NULL when either column is constant or fewer than two dates exist.
     """
-    return correlation_from_moments(zero_filled_moments(frame, buckets))
+    return correlation_from_moments(zero_filled_moments(frame))

@@ -1,10 +1,12 @@
 """Connected components of a currency graph, labelled by the smallest code.
 
-Label propagation: every node starts with its own code as label and takes the
-smallest label among itself and its neighbours until nothing changes. Each
-round is one join and one aggregation written as a table in the session's
-shared folder, which cuts the lineage (a lost executor costs only the current
-round) and collects the number of changed labels during the same write.
+Each round hooks and shortcuts: every node hands its larger neighbours over to the smallest
+node it knows, then does the same with itself and its smaller ones. Chains shorten by about half a
+round, so rounds grow with the logarithm of the longest chain, until every node points straight
+at the smallest of its component. A round is two joins and aggregations written as a table in the
+session's shared folder, which cuts the lineage (a lost executor costs only the current round)
+and collects a fingerprint of the edges during the same write. No node's neighbours are ever gathered
+in one place.
 """
 
 from __future__ import annotations
@@ -16,32 +18,34 @@ from fxspark.operators.correlation import pair_correlations
 from fxspark.session import run_folder
 
 
+def hooked(edges: DataFrame) -> DataFrame:
+    """One round on ``edges`` (a, b) with a > b: the same components with shorter ways to their smallest node."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    least = larger.groupBy("a").agg(F.min("b").alias("least"))
+    smaller = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the smallest node of the node's component."""
-    spark = edges.sparkSession
-    root = run_folder(spark, "components")
-    (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-     .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-     .distinct().write.parquet(f"{root}/edges"))
-    both = spark.read.parquet(f"{root}/edges")
-    both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")) \
-        .write.parquet(f"{root}/labels-0")
-    labels = spark.read.parquet(f"{root}/labels-0")
-    step = 0
+    root = run_folder(edges.sparkSession, "components")
+    a, b = F.col(src), F.col(dst)
+    edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().write.parquet(f"{root}/edges")
+    given = edges.sparkSession.read.parquet(f"{root}/edges")
+    found, before, step = given.where("a <> b"), None, 0
     while True:
-        proposals = (both.join(labels, both["a"] == labels["node"])
-                     .select(F.col("b").alias("node"), F.col("label"), F.lit(False).alias("own")))
-        candidates = labels.withColumn("own", F.lit(True)).unionByName(proposals)
-        updated = candidates.groupBy("node").agg(
-            F.min("label").alias("label"),
-            F.min(F.when(F.col("own"), F.col("label"))).alias("_old"))
-        seen = Observation(f"changed-{step}")
         step += 1
-        (updated.observe(seen, F.count_if(F.col("label") != F.col("_old")).alias("changed"))
-         .drop("_old").write.parquet(f"{root}/labels-{step}"))
-        labels = spark.read.parquet(f"{root}/labels-{step}")
-        if seen.get["changed"] == 0:
-            return labels.select("node", F.col("label").alias("component"))
+        seen = Observation(f"round-{step}")
+        (hooked(found).observe(seen, F.count(F.lit(1)).alias("edges"), F.bit_xor(F.xxhash64("a", "b")).alias("print"))
+         .write.parquet(f"{root}/round-{step}"))
+        found = edges.sparkSession.read.parquet(f"{root}/round-{step}")
+        if seen.get == before:
+            break
+        before = seen.get
+    nodes = given.select(F.col("a").alias("node")).unionByName(given.select(F.col("b").alias("node"))).distinct()
+    return nodes.join(found, nodes["node"] == found["a"], "left").select("node", F.coalesce("b", "node").alias("component"))
 
 
 def correlation_clusters(rates: DataFrame, threshold: float = 0.8, min_overlap: int = 50,

@@ -21,7 +21,7 @@ which are entries of the matrix products C'C, V'V, S'V, Q'V and S'S.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUMS = ("pairs", "n", "sx", "sy", "sxx", "syy", "sxy")
@@ -74,42 +74,87 @@ def _block_products(pdf):
     return pd.DataFrame(out, columns=["currency1", "currency2", *SUMS])
 
 
+def tile_count(cells: DataFrame, key: str, tile_codes: int) -> Column:
+    """So many tiles that each holds about ``tile_codes`` codes, as a value that the query itself computes."""
+    # A constant key keeps the last step of the count out of a single-partition exchange.
+    tiles = cells.groupBy(F.lit(1)).agg(F.ceil(F.count_distinct(key) / tile_codes).cast("int").alias("tiles"))
+    return F.greatest(F.coalesce(tiles.select("tiles").scalar(), F.lit(1)), F.lit(1))
+
+
+def routed(cells: DataFrame, key: str, tiles: Column) -> DataFrame:
+    """Every cell once for each pair of tiles that it takes part in: columns _t1 <= _t2, _side and _same.
+
+    A cell of tile t meets every tile u in group (min(t, u), max(t, u)), on the left side when
+    t <= u; in its own tile's group it plays both sides. One explode keeps a single pass over the cells.
+    """
+    cells = cells.withColumn("_tiles", tiles).withColumn("_t", F.pmod(F.xxhash64(key), F.col("_tiles")).cast("int"))
+    t = F.col("_t")
+
+    def route(u: Column, side: Column) -> Column:
+        return F.struct(F.least(t, u).alias("t1"), F.greatest(t, u).alias("t2"), side.alias("side"), (t == u).alias("same"))
+
+    routes = F.concat(F.transform(F.sequence(F.lit(0), F.col("_tiles") - 1), lambda u: route(u, F.when(t <= u, 0).otherwise(1))),
+                      F.array(route(t, F.lit(1))))
+    return cells.withColumn("_r", F.explode(routes)).withColumns(
+        {"_t1": F.col("_r.t1"), "_t2": F.col("_r.t2"), "_side": F.col("_r.side"), "_same": F.col("_r.same")}).drop("_r", "_t", "_tiles")
+
+
 def pair_sums(cells: DataFrame, key: str = "target_currency", block_days: int = 32,
               tiles: int | None = None, tile_codes: int = 256) -> DataFrame:
     """Per code pair (currency1 < currency2) sharing a date: the seven pair sums.
 
     ``cells`` has one row per (trade_date, key) with moments c, v, s, q and a
     non-NULL key. Codes are hashed into ``tiles`` tiles (by default enough for
-    about ``tile_codes`` codes each, from one count of the distinct codes);
+    about ``tile_codes`` codes each, counted within the query);
     each cell is sent to the groups of the tile pairs that contain its tile.
     """
-    if tiles is None:
-        codes = cells.select(F.count_distinct(key)).first()[0]
-        tiles = max(1, -(-codes // tile_codes))
     days = F.datediff("trade_date", F.lit("1970-01-01").cast("date"))
-    tagged = cells.select(
-        "trade_date", F.col(key).alias("code"), "c", "v", "s", "q",
-        F.floor(days / block_days).alias("_block"),
-        F.pmod(F.xxhash64(key), F.lit(tiles)).cast("int").alias("_tile"),
-    )
-    # A cell of tile t meets every tile u in group (min(t, u), max(t, u)), on the
-    # left side when t <= u; in its own tile's group it plays both sides. One
-    # explode of that route list keeps a single pass over the cells.
-    t = F.col("_tile")
-
-    def route(u, side):
-        return F.struct(F.least(t, u).alias("t1"), F.greatest(t, u).alias("t2"),
-                        side.alias("side"), (t == u).alias("same"))
-
-    routes = F.concat(
-        F.transform(F.sequence(F.lit(0), F.lit(tiles - 1)),
-                    lambda u: route(u, F.when(t <= u, 0).otherwise(1))),
-        F.array(route(t, F.lit(1))))
-    groups = tagged.select("trade_date", "code", "c", "v", "s", "q", "_block",
-                           F.explode(routes).alias("r")).select(
-        "trade_date", "code", "c", "v", "s", "q", "_block",
-        F.col("r.t1").alias("_t1"), F.col("r.t2").alias("_t2"),
-        F.col("r.side").alias("_side"), F.col("r.same").alias("_same"))
+    count = tile_count(cells, key, tile_codes) if tiles is None else F.lit(tiles)
+    groups = routed(cells.select("trade_date", F.col(key).alias("code"), "c", "v", "s", "q",
+                                 F.floor(days / block_days).alias("_block")), "code", count)
     partial = groups.groupBy("_block", "_t1", "_t2").applyInPandas(_block_products, _PARTIAL_SCHEMA)
     return partial.groupBy("currency1", "currency2").agg(
         *[(F.sum(c).cast("long") if c == "pairs" else F.sum(c)).alias(c) for c in SUMS])
+
+
+MOMENTS = "currency1 string, currency2 string, S1 double, Q1 double, const1 boolean, S2 double, Q2 double, const2 boolean, P double"
+
+
+def full_matrix_moments(cells: DataFrame, key: str = "target_currency", value: str = "daily_return",
+                        tiles: int | None = None, tile_codes: int = 256) -> DataFrame:
+    """For every ordered pair of codes: sums S and sums of squares Q of both, whether each is constant, and the product sum P.
+
+    ``cells`` has one non-NULL value per (trade_date, key) and ``D``, the number of dates of the
+    grid; missing cells are 0. Each pair of tiles is one group that writes its whole block of the
+    matrix, so the number of tasks grows with the codes. A group holds two tiles of the calendar.
+    """
+    count = tile_count(cells, key, tile_codes) if tiles is None else F.lit(tiles)
+    groups = routed(cells.select("trade_date", F.col(key).alias("code"), F.col(value).alias("x"), "D"), "code", count)
+    return groups.groupBy("_t1", "_t2").applyInPandas(_matrix_block, MOMENTS)
+
+
+def _matrix_block(pdf):
+    """One block of the matrix, and its mirror image unless it lies on the diagonal."""
+    import numpy as np
+    import pandas as pd
+
+    dates, at = np.unique(pdf["trade_date"].to_numpy(), return_inverse=True)
+    total, sides = pdf["D"].iloc[0], []
+    for side in (0, 1):
+        own = (pdf["_side"] == side).to_numpy()
+        codes, column = np.unique(pdf["code"].to_numpy()[own].astype(str), return_inverse=True)
+        grid = np.zeros((len(dates), len(codes)))
+        grid[at[own], column] = pdf["x"].to_numpy()[own]
+        absent = {} if len(dates) == total else {"initial": 0.0}
+        constant = grid.min(axis=0, **absent) == grid.max(axis=0, **absent)
+        sides.append((codes, grid, grid.sum(axis=0), (grid**2).sum(axis=0), constant))
+    (a, x, *left), (b, y, *right) = sides
+    product = x.T @ y
+
+    def rows(codes1, codes2, of1, of2, p):
+        i, j = (k.reshape(-1) for k in np.indices(p.shape))
+        return pd.DataFrame(dict(zip([f.split(" ")[0] for f in MOMENTS.split(", ")], [
+            codes1[i], codes2[j], *(m[i] for m in of1), *(m[j] for m in of2), p.reshape(-1)])))
+
+    block = rows(a, b, left, right, product)
+    return block if pdf["_same"].iloc[0] else pd.concat([block, rows(b, a, right, left, product.T)])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fxspark.operators.correlation import cell_moments
-from fxspark.operators.pairwise import SUMS, pair_sums
+from fxspark.operators.pairwise import SUMS, full_matrix_moments, pair_sums
 from fxspark.plans import common
 
 from duckdb_compare import compare, spark_rows
@@ -41,3 +44,20 @@ def test_blocked_sums_match_row_pairs(spark, odd, tiles, block_days):
     cols = ["currency1", "currency2", *SUMS]
     assert not compare(spark_rows(got.select(*cols)), spark_rows(want.select(*cols)),
                        rel=1e-9, abs_=1e-7)
+
+
+@pytest.mark.parametrize("tiles", [1, 4])
+def test_whole_matrix_from_any_tiling(spark, tiles):
+    # Made-up returns with gaps, a constant currency and one that is constant only where it has values.
+    random = np.random.default_rng(3)
+    grid = np.where(random.random((12, 7)) < 0.7, random.integers(-3, 4, (12, 7)), 0).astype(float)
+    grid[:, 5], grid[:, 6] = 2.0, [1.0] * 4 + [0.0] * 8
+    codes = [f"C{i}" for i in range(7)]
+    cells = [(dt.date(2024, 1, d + 1), codes[c], float(grid[d, c]), 12) for d in range(12) for c in range(7) if grid[d, c]]
+    moments = full_matrix_moments(spark.createDataFrame(cells, "trade_date date, target_currency string, daily_return double, D long"),
+                                  tiles=tiles).collect()
+    assert len(moments) == 49
+    for m in moments:
+        a, b = grid[:, codes.index(m.currency1)], grid[:, codes.index(m.currency2)]
+        assert (m.S1, m.Q1, m.S2, m.Q2, m.P) == (a.sum(), (a * a).sum(), b.sum(), (b * b).sum(), (a * b).sum())
+        assert (m.const1, m.const2) == (len(set(a)) == 1, len(set(b)) == 1)

@@ -3,6 +3,8 @@ analysis scan prunes partitions, and no analysis funnels rows into one partition
 
 from __future__ import annotations
 
+from fxspark.operators import correlation
+from fxspark.operators import statistics as statistics_operators
 from fxspark.plans import analysis, common, statistics
 from fxspark.sources import catalog
 
@@ -40,3 +42,17 @@ def test_pair_correlation_does_not_join_dates(spark, sf001):
     plan = _plan(analysis.pair_correlation(spark, sf001))
     assert "FlatMapGroupsInPandas" in plan
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_building_matrices_and_grid_starts_no_job(spark, sf001):
+    tracker = spark.sparkContext.statusTracker()
+    rates = common.rates(spark, sf001)
+    frame = statistics_operators.analysis_frame(rates)
+    spark.sparkContext.setJobGroup("built", "building only")
+    try:
+        built = [correlation.pair_correlation(rates), correlation.correlation_matrix(frame), correlation.returns_pivot(frame)]
+        assert not tracker.getJobIdsForGroup("built")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for df in built:
+        assert "CartesianProduct" not in _plan(df) and "BroadcastNestedLoopJoin" not in _plan(df)

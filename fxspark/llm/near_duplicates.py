@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxspark.llm.shingles import are_near, prefix_length, shingle_set
@@ -31,8 +31,8 @@ WIDTH, PERCENT = 4, 85
 COUNTERS = 1 << 18
 #: Bits that tell which documents' shingle sets are needed; a prime, so that regular ids spread.
 SLOTS = 33_554_393
-#: Documents of a tile block; a larger tile is split into pairs of blocks.
-BLOCK = 4096
+#: Documents, and shingles of all of them, in a tile block, about; a larger tile is split into pairs of blocks.
+BLOCK, BLOCK_SHINGLES = 4096, 4_000_000
 
 
 def size_band(n: int, percent: int) -> int:
@@ -100,31 +100,34 @@ def summarise(documents: DataFrame, frequencies: np.ndarray, width: int, percent
 
 
 def in_blocks(members: DataFrame, *keys: str) -> DataFrame:
-    """Drop groups of one and split large ones: columns i and j name the pair of blocks a row is in."""
-    group = Window.partitionBy(*keys)
-    blocks = F.ceil(F.col("_members") / BLOCK).cast("int")
+    """Drop groups of one and split large ones: columns i and j name the pair of blocks a row is in.
+
+    ``members`` has node and n, the size of its shingle set. Groups are measured by an aggregate
+    and joined back, so no task has to hold one.
+    """
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    groups = (members.groupBy(*keys).agg(F.count(F.lit(1)).alias("_members"), blocks.alias("_blocks"))
+              .where("_members > 1").drop("_members"))
     own = F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int")
-    return (members.withColumn("_members", F.count(F.lit(1)).over(group)).where("_members > 1")
-            .withColumn("_blocks", blocks).withColumn("_own", own)
+    return (members.join(groups, list(keys)).withColumn("_own", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
             .withColumn("i", F.least("_own", "_other")).withColumn("j", F.greatest("_own", "_other"))
-            .drop("_members", "_blocks", "_own", "_other"))
+            .drop("_blocks", "_own", "_other"))
 
 
 def tiles(nodes: DataFrame) -> DataFrame:
-    """(tile, band, i, j, node): documents that share a prefix shingle and lie within two size bands.
+    """(tile, band, i, j, node, n): documents that share a prefix shingle and lie within two size bands.
 
     Shingles with the same members give the same tile, named by a hash of these.
     """
     members = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("node").cast("decimal(20,0)")))
-    token = Window.partitionBy("token")
-    shared = (nodes.select("node", "band", F.explode("prefix").alias("token"))
-              .withColumn("_n", F.count(F.lit(1)).over(token)).where("_n > 1"))
-    banded = shared.select("token", "node", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    single = nodes.select("node", "n", "band", F.explode("prefix").alias("token"))
+    repeated = single.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("token")
+    banded = single.join(repeated, "token").select("token", "node", "n", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
     named = banded.groupBy("token", "band").agg(members.alias("m")).where("m.col1 > 1").select(
         F.col("token").alias("t"), F.col("band").alias("at"), F.xxhash64("m.col1", "m.col2").alias("tile"))
     distinct = banded.join(named, (F.col("token") == F.col("t")) & (F.col("band") == F.col("at"))).select(
-        "tile", "band", "node").distinct()
+        "tile", "band", "node", "n").distinct()
     return in_blocks(distinct, "tile", "band")
 
 
@@ -147,8 +150,9 @@ def possible_partners(table: pa.Table, percent: int) -> pa.Table:
         room = are_near(most, sizes[own, None], sizes[None], percent) & (nodes[own, None] != nodes[None])
         possible[own] |= room.any(axis=1)
         possible |= room.any(axis=0)
-    kept = np.sort(nodes[possible])
-    return pa.table({"tile": pa.array(np.full(len(kept), kept[0] if len(kept) else 0)), "node": pa.array(kept)})
+    kept = nodes[possible]
+    return pa.table({"tile": pa.array(np.full(len(kept), kept.min(initial=np.iinfo(np.int64).max))), "node": pa.array(kept),
+                     "n": pa.array(sizes[possible])})
 
 
 def links(table: pa.Table, percent: int) -> pa.Table:
@@ -224,9 +228,9 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
      .write.parquet(f"{root}/nodes"))
     nodes = spark.read.parquet(f"{root}/nodes")
 
-    signed = nodes.select(F.col("node").alias("_node"), "n", "bits")
+    signed = nodes.select(F.col("node").alias("_node"), "bits")
     first = tiles(nodes).join(signed, F.col("node") == F.col("_node")).select("tile", "band", "i", "j", "node", "n", "bits")
-    kept = first.groupBy("tile", "band", "i", "j").applyInArrow(lambda tile: possible_partners(tile, percent), "tile long, node long")
+    kept = first.groupBy("tile", "band", "i", "j").applyInArrow(lambda tile: possible_partners(tile, percent), "tile long, node long, n long")
     kept.distinct().write.parquet(f"{root}/possible")
     possible = spark.read.parquet(f"{root}/possible")
 

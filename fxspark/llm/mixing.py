@@ -6,10 +6,10 @@ tokens, ``max_epochs`` times) gets what it has, and its siblings take over the s
 weights; only what a whole subtree lacks is passed to the subtree's own siblings, one level up.
 
 Each leaf then reads its documents in seeded random order, epoch after epoch with a new order
-each, until its budget is met. The place where the last epoch stops is found in two steps, so
-that a source holding a third of all rows is never ordered in one task: token sums over
-hash ranges give the range in which the budget ends, and only the documents of that range are
-ordered one by one.
+each, until its budget is met. The place where the last epoch stops is found without ordering a
+source, which may hold a third of all rows: token sums over hash ranges give the range in
+which the budget ends, sums over finer ranges the part of it, and only the ids and token counts of
+that part, one in some 16 million, are ordered one by one.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from fxspark.session import run_folder
 
-#: Hash ranges of a leaf; the documents of one are ordered together.
-RANGES = 4096
+#: Bits of a document's place that name its range, and as many again for the finer one.
+RANGE_BITS = 12
 #: Leaves whose plan is broadcast, at most; above it, plan and documents are joined by a shuffle.
 BROADCAST_LEAVES = 50_000
 
@@ -69,7 +69,8 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[str
 
     Returns the columns of ``documents``, one row for each epoch that reads the document, and
     ``epoch`` (from 1, replacing an input column of that name). A document is read if its first
-    token lies within the budget of its leaf, so a leaf exceeds it by less than one document.
+    token lies within the budget of its leaf, so a leaf exceeds it by less than one document. Rows
+    that repeat both id and text are read together.
     Texts without tokens can't fill a budget and are left out, as are weights of 0.
     """
     spark = documents.sparkSession
@@ -77,15 +78,13 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[str
     size = F.ceil(F.octet_length("text") / 4) if tokens is None else tokens
     rows = (documents.withColumns(dict(zip(names, levels.values())))
             .withColumn("_tokens", F.coalesce(size.cast("long"), F.lit(0))).where("_tokens > 0"))
-    # The order of rows in an epoch: a hash, of which the first part names the range.
-    place = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.col("doc_id"), F.octet_length("text"))
-    in_range = lambda epoch: F.pmod(place(epoch), F.lit(RANGES)).cast("int")
-
     root = run_folder(spark, "mixing")
-    rows.groupBy(*names).agg(F.sum("_tokens").alias("total")).write.parquet(f"{root}/totals")
-    totals = spark.read.parquet(f"{root}/totals")
+    # What the budgets need to know of a document; its text is read again only at the end.
+    rows.select(*names, "_tokens", "doc_id", F.xxhash64("text").alias("_print")).write.parquet(f"{root}/sizes")
+    sizes = spark.read.parquet(f"{root}/sizes")
+    totals = sizes.groupBy(*names).agg(F.sum("_tokens").alias("total"))
     leaves = totals.withColumn("supply", F.col("total") * max_epochs)
-    every = totals.agg((F.sum("total") * budget_share).alias("_every"))
+    every = sizes.agg((F.sum("_tokens") * budget_share).alias("_every"))
     named = {name: weights.get(level, {}) for name, level in zip(names, levels)}
     quotas = share_budgets(leaves.crossJoin(F.broadcast(every)), names, named, F.col("_every"))
     (quotas.withColumn("_full", F.floor(F.col("quota") / F.col("total")).cast("int"))
@@ -99,29 +98,33 @@ def mix(documents: DataFrame, levels: Mapping[str, Column], weights: Mapping[str
         same = [left[n].eqNullSafe(keyed[f"{n}_"]) for n in names]
         return left.join(F.broadcast(keyed) if few else keyed, same).drop(*(f"{n}_" for n in names))
 
-    last = F.col("_full") + 1
-    sums = (with_plan(rows.select("doc_id", "text", "_tokens", *names), plan)
-            .groupBy(*names, "_left", in_range(last).alias("_range")).agg(F.sum("_tokens").alias("_sum")))
-    upto = Window.partitionBy(*names).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    cut = (sums.withColumn("_before", F.coalesce(F.sum("_sum").over(upto), F.lit(0)))
-           .where(F.col("_before") < F.col("_left")).groupBy(*names)
-           .agg(F.max("_range").alias("_cut"), F.max("_before").alias("_before")))
-    keyed = cut.select(*(F.col(n).alias(f"{n}_") for n in names), "_cut", "_before")
+    def ordered(documents: DataFrame) -> DataFrame:
+        """Documents with ``_at``, their place in the leaf's last epoch: range, finer range, hash, id and text."""
+        place = F.xxhash64(F.lit(seed), F.col("_full") + 1, F.col("doc_id"), F.col("_print"))
+        part = lambda shift: F.pmod(F.shiftrightunsigned(place, shift), F.lit(1 << RANGE_BITS)).cast("int")
+        return documents.withColumn("_at", F.struct(part(0).alias("range"), part(RANGE_BITS).alias("finer"),
+                                                    place.alias("place"), "doc_id", "_print"))
+
+    last = ordered(with_plan(sizes, plan.where("_left > 0"))).withColumn("_before", F.lit(0).cast("long"))
+    for level in ("range", "finer"):
+        sums = last.groupBy(*names, "_left", "_before", F.col(f"_at.{level}").alias("_range")).agg(F.sum("_tokens").alias("_sum"))
+        earlier = Window.partitionBy(*names).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        cut = (sums.withColumn("_upto", F.col("_before") + F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
+               .where(F.col("_upto") < F.col("_left")).groupBy(*names)
+               .agg(F.max("_range").alias("_cut"), F.max("_upto").alias("_before")))
+        last = with_plan(last.drop("_before"), cut).where(F.col(f"_at.{level}") == F.col("_cut")).drop("_cut")
+    one_by_one = Window.partitionBy(*names).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    ends = (last.withColumn("_start", F.col("_before") + F.coalesce(F.sum("_tokens").over(one_by_one), F.lit(0)))
+            .where(F.col("_start") < F.col("_left")).groupBy(*names).agg(F.max("_at").alias("_end")))
+    keyed = ends.select(*(F.col(n).alias(f"{n}_") for n in names), "_end")
     plan.join(keyed, [plan[n].eqNullSafe(keyed[f"{n}_"]) for n in names], "left").select(
-        *plan.columns, "_cut", "_before").write.parquet(f"{root}/cuts")
-    planned = (with_plan(rows, spark.read.parquet(f"{root}/cuts")).withColumn("_range", in_range(last)))
-
-    kept = documents.columns
-    whole = planned.withColumn("_reads", F.col("_full") + F.coalesce(F.col("_range") < F.col("_cut"), F.lit(False))
-                               .cast("int")).where("_reads > 0")
-    one_by_one = Window.partitionBy(*names).orderBy(place(last), "doc_id", F.xxhash64("text")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    edge = (planned.where(F.col("_range") == F.col("_cut"))
-            .withColumn("_start", F.col("_before") + F.coalesce(F.sum("_tokens").over(one_by_one), F.lit(0)))
-            .where(F.col("_start") < F.col("_left")))
-    columns = [c for c in kept if c != "epoch"]
-    return (whole.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_reads"))).alias("epoch"))
-            .unionByName(edge.select(*columns, last.alias("epoch"))))
+        *plan.columns, "_end").write.parquet(f"{root}/ends")
+
+    planned = ordered(with_plan(rows.withColumn("_print", F.xxhash64("text")), spark.read.parquet(f"{root}/ends")))
+    reads = F.col("_full") + F.coalesce(F.col("_at") <= F.col("_end"), F.lit(False)).cast("int")
+    columns = [c for c in documents.columns if c != "epoch"]
+    return planned.withColumn("_reads", reads).where("_reads > 0").select(
+        *columns, F.explode(F.sequence(F.lit(1), F.col("_reads"))).alias("epoch"))
 
 
 #: Text forms by number of characters, the top level of the corpus tree.

@@ -7,16 +7,19 @@ vocabulary entry, so a state holds just that part: for each open start its place
 vocabulary trie, the last token before it and how many tokens lie between. Each transition
 carries the change in the number of tokens emitted. States are compiled when first reached.
 
-White space puts the transducer back into its start state. A run between white space is
-therefore a chunk whose state map is one (exit state, count) pair from whatever state it is
-entered in, and composing the maps of a batch of texts is a running sum (a prefix scan) over
-all chunks at once, read at the ends of the texts.
+Text can therefore be counted in pieces. A piece is a map from the state it is entered in to the
+state it is left in and the tokens emitted on the way. Maps of neighbouring pieces compose, in any
+grouping, so a prefix scan over them gives the counts up to every cut. White space puts the
+transducer back into its start state: the map of a run between white space is one (exit state,
+count) pair, remembered for frequent runs, and scanning these is a running sum over all runs of a
+batch, read at the ends of the texts. Long runs are cut anywhere, and their pieces' maps composed.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -28,10 +31,59 @@ from pyspark.sql import functions as F
 from fxspark.llm.bpe import merge_symbols
 from fxspark.llm.vocabulary import WHITE_SPACE, RecentValues, byte_characters, parsed, tokenizer_text
 
+#: Symbols of a piece of a long run.
+PIECE = 4096
 #: Words of this vocabulary: contractions, letters, single digits, runs of other signs.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 
+class PieceMap:
+    """The state and count that a piece of a run leads to from any state.
+
+    The way from the start state is kept. The last token of a text soon doesn't depend on how it
+    began, so a way from another state is followed only until it meets that one.
+    """
+
+    def __init__(self, own: CountingTransducer, symbols: list[int]):
+        self.own, self.symbols, self.way = own, symbols, []
+        state = total = 0
+        for symbol in symbols:
+            state, change = own.step(state, symbol)
+            total += change
+            self.way.append((state, total))
+
+    def __call__(self, entered: int) -> tuple[int, int]:
+        exit_state, whole = self.way[-1]
+        if not entered:
+            return exit_state, whole
+        state, total = entered, 0
+        for symbol, (met, before) in zip(self.symbols, self.way):
+            state, change = self.own.step(state, symbol)
+            total += change
+            if state == met:
+                return exit_state, total + whole - before
+        return state, total
+
+
+def composed(first: Callable, second: Callable) -> Callable:
+    """The map of two neighbouring pieces together."""
+    def both(entered: int) -> tuple[int, int]:
+        state, count = first(entered)
+        state, more = second(state)
+        return state, count + more
+
+    return both
+
+
+def prefix_scan(maps: list[Callable]) -> list[Callable]:
+    """The maps of all prefixes of neighbouring pieces, in rounds that double their reach."""
+    reach = 1
+    while reach < len(maps):
+        maps = [m if i < reach else composed(maps[i - reach], m) for i, m in enumerate(maps)]
+        reach *= 2
+    return maps
+
+
 class CountingTransducer:
     """Counts the BPE tokens of lower-case words that end in a word-end mark."""
 
@@ -113,6 +165,22 @@ class CountingTransducer:
             total += change
         return total + (steps[state].get(path[-1] + 256) or self._compile(state, path[-1] + 256))[1]
 
+    def step(self, state: int, symbol: int) -> tuple[int, int]:
+        """Next state and change in the count; the end of a word leads back to the start state."""
+        following, change = self.steps[state].get(symbol) or self._compile(state, symbol)
+        return (0 if symbol > 255 else following), change
+
+    def count_pieces(self, words: list[str], size: int) -> int:
+        """Tokens of a run of words, from the maps of pieces of ``size`` symbols."""
+        if len(self.states) > self.most_states:
+            self._reset()
+        symbols = []
+        for word in words:
+            symbols += word.encode()
+            symbols[-1] += 256
+        maps = [PieceMap(self, symbols[i:i + size]) for i in range(0, len(symbols), size)]
+        return prefix_scan(maps)[-1](0)[1] if maps else 0
+
     def _chunk(self, chunk: str) -> int:
         """Tokens of a run without white space; special strings in it count once."""
         if any(s in chunk for s in self.special):
@@ -122,7 +190,8 @@ class CountingTransducer:
     def _plain(self, chunk: str) -> int:
         # Lower case by character: a capital sigma has one small form, wherever it stands.
         lower = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        return sum(map(self.count_word, self.words(lower)))
+        words = self.words(lower)
+        return self.count_pieces(words, PIECE) if len(lower) > PIECE else sum(map(self.count_word, words))
 
 
 @lru_cache(maxsize=2)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from fxspark.llm import bpe
 from fxspark.llm.bpe import decode_documents, decode_ids, encode_documents, encoder, vocabulary_strings
-from fxspark.llm.token_counts import count_tokens, transducer
+from fxspark.llm.token_counts import count_tokens, token_counts, transducer
 from fxspark.llm.vocabulary import RecentValues, tokenizer_text
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -87,3 +87,24 @@ def test_memo_is_bounded_in_bytes():
     assert memo["x" * 5000] == b"x" * 5000 and "x" * 5000 not in memo
     held = sum(getsizeof(k) + getsizeof(v) for part in (memo, memo.old) for k, v in part.items())
     assert 50_000 < held < 200_000 and "often" in memo
+
+
+def test_any_cut_of_a_run_gives_the_same_count():
+    random.seed(5)
+    own, other = transducer(tokenizer_text(WORD_BPE)), library(WORD_BPE)
+    runs = ["x" * 3000, "ab" * 900, "".join(random.choices("etaoinshr", k=2500)), "".join(random.choices("aé世1!'s", k=1200)), "the" * 500]
+    for run in runs:
+        count, words = len(other.encode(run, add_special_tokens=False).ids), own.words(run)
+        assert {own.count_pieces(words, size) for size in (1, 2, 7, 100, 1999, 10_000)} == {count}
+    long = "".join(random.choices("etaoinshr", k=60_000))
+    assert own.of_chunk[long] == len(other.encode(long, add_special_tokens=False).ids)
+
+
+def test_counts_of_stored_texts(spark, odd):
+    other = library(WORD_BPE)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
+    rows = token_counts(spark, odd).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        n = len(other.encode(texts[r.doc_id], add_special_tokens=False).ids)
+        assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(texts[r.doc_id].encode()), n, n > 2048)

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxspark.llm.shingles import are_near, prefix_length, shingle_set
@@ -29,6 +29,8 @@ from fxspark.session import run_folder
 WIDTH, PERCENT = 4, 85
 #: Counters that estimate how frequent a shingle is; they only order shingles, collisions do no harm.
 COUNTERS = 1 << 18
+#: Documents up to which the holders of a shingle are counted together in one task.
+FREQUENT = 1000
 #: Bits that tell which documents' shingle sets are needed; a prime, so that regular ids spread.
 SLOTS = 33_554_393
 #: Documents, and shingles of all of them, in a tile block, about; a larger tile is split into pairs of blocks.
@@ -69,26 +71,31 @@ def shingle_frequencies(documents: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
-SUMMARY = "doc_id long, n long, a long, b long, prefix array<long>, band int, bits binary"
+SUMMARY = "doc_id long, n long, a long, b long, prefix array<long>, frequent array<long>, band int, bits binary"
 
 
 def summarise(documents: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
-    """For each document the size, fingerprint, prefix and bitmaps of its shingle set."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequencies)
+    """For each document the size, fingerprint, prefix and bitmaps of its shingle set.
+
+    Shingles of the prefix that may lie in more than ``FREQUENT`` documents are listed apart.
+    """
+    shared, frequent = documents.sparkSession.sparkContext.broadcast(frequencies), FREQUENT
 
     def one(doc_id: int | None, text: str | None) -> tuple:
         own = shingle_set(text, width)
         if not len(own):
-            return doc_id, 0, 0, 0, [], 0, b""
+            return doc_id, 0, 0, 0, [], [], 0, b""
         counts = shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]
-        first = own[np.lexsort((own, counts))[:prefix_length(len(own), percent)]]
+        first = np.lexsort((own, counts))[:prefix_length(len(own), percent)]
+        often = counts[first] > frequent
         band = size_band(len(own), percent)
         spread = own * (own >> np.uint64(32) | np.uint64(1))
         return (doc_id, len(own), int(own.sum().view(np.int64)), int(spread.sum().view(np.int64)),
-                first.view(np.int64), band, bitmap(own, band + 1, percent).tobytes())
+                own[first[~often]].view(np.int64), own[first[often]].view(np.int64), band, bitmap(own, band + 1, percent).tobytes())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()),
+                 pa.int32(), pa.binary()]
         names = [part.split(" ")[0] for part in SUMMARY.split(", ")]
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
@@ -121,9 +128,11 @@ def tiles(nodes: DataFrame) -> DataFrame:
     Shingles with the same members give the same tile, named by a hash of these.
     """
     members = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("node").cast("decimal(20,0)")))
-    single = nodes.select("node", "n", "band", F.explode("prefix").alias("token"))
-    repeated = single.groupBy("token").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("token")
-    banded = single.join(repeated, "token").select("token", "node", "n", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    holders = F.count(F.lit(1)).over(Window.partitionBy("token"))
+    # Most shingles are in one document only and go here. Frequent ones, few and always shared, pass uncounted.
+    shared = (nodes.select("node", "n", "band", F.explode("prefix").alias("token")).withColumn("_n", holders).where("_n > 1").drop("_n")
+              .unionByName(nodes.select("node", "n", "band", F.explode("frequent").alias("token"))))
+    banded = shared.select("token", "node", "n", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
     named = banded.groupBy("token", "band").agg(members.alias("m")).where("m.col1 > 1").select(
         F.col("token").alias("t"), F.col("band").alias("at"), F.xxhash64("m.col1", "m.col2").alias("tile"))
     distinct = banded.join(named, (F.col("token") == F.col("t")) & (F.col("band") == F.col("at"))).select(
@@ -224,7 +233,7 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
     summaries = spark.read.parquet(f"{root}/summaries")
     equal = ["a", "b", "n"]
     (summaries.where("n > 0 and doc_id is not null").groupBy(*equal).agg(
-        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("prefix", "band", "bits")))
+        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("prefix", "frequent", "band", "bits")))
      .write.parquet(f"{root}/nodes"))
     nodes = spark.read.parquet(f"{root}/nodes")
 

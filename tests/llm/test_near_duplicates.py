@@ -36,8 +36,9 @@ def varied_copies(count: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("block, shingles", [(4096, 4_000_000), (7, 4_000_000), (4096, 500)])
-def test_components_are_those_of_all_pairs(spark, documents, monkeypatch, block, shingles):
+@pytest.mark.parametrize("block, shingles, frequent", [(4096, 4_000_000, 1000), (7, 4_000_000, 3), (4096, 500, 1000)])
+def test_components_are_those_of_all_pairs(spark, documents, monkeypatch, block, shingles, frequent):
+    monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
     texts = varied_copies(220)

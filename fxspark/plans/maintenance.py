@@ -7,8 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators import features, upsert
-from fxspark.plans import common, etl
+from fxspark.operators import features, reconcile, upsert
+from fxspark.plans import common, etl, ingest
 from fxspark.schemas import PROCESSED_COLUMNS, QUOTE_KEY
 from fxspark.session import run_folder
 from fxspark.sources import catalog, tables
@@ -50,6 +50,13 @@ def partition_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.where(F.col("year") * 100 + F.col("month") >= y * 100 + m)
 
 
+def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of service responses, snapshots and stored history lack a quote, and where their rates disagree."""
+    return reconcile.reconcile_quotes({
+        "payloads": ingest.payload_quotes(tables.rate_payloads(spark, tables_dir)),
+        "snapshots": etl.dedupe_rates(spark, tables_dir), "history": tables.rate_history(spark, tables_dir)})
+
+
 # Expected results of the merge and the refresh as DuckDB SQL.
 _NEW_QUOTES = f"""
 new_quotes AS (
@@ -73,3 +80,21 @@ p AS ({common.rate_table_sql("SELECT * FROM merged")})
 SELECT * FROM p
 WHERE year * 100 + month >= (SELECT min(year(trade_date) * 100 + month(trade_date)) FROM new_quotes)
 """
+
+SOURCE_RECONCILIATION_SQL = f"""
+WITH q AS (
+  SELECT *, 'p' AS source FROM ({ingest.PAYLOAD_QUOTES_SQL})
+  UNION ALL SELECT *, 's' FROM ({common.DEDUPE_RATES_SQL})
+  UNION ALL SELECT trade_date, base_currency, target_currency, exchange_rate, 'h' FROM rate_history),
+known AS (
+  SELECT trade_date, base_currency, target_currency, source,
+    coalesce(list_sort(list(DISTINCT exchange_rate) FILTER (WHERE exchange_rate IS NOT NULL)), []) AS rates
+  FROM q GROUP BY ALL)
+SELECT q.trade_date, q.base_currency, q.target_currency, bool_or(q.source = 'p') AS in_payloads,
+  bool_or(q.source = 's') AS in_snapshots, bool_or(q.source = 'h') AS in_history,
+  CAST(count(DISTINCT exchange_rate) AS BIGINT) AS distinct_rates, min(exchange_rate) AS min_rate,
+  max(exchange_rate) AS max_rate, count(DISTINCT rates) = 1 AS rates_agree
+FROM q JOIN known k ON q.trade_date = k.trade_date AND q.source = k.source
+  AND q.base_currency IS NOT DISTINCT FROM k.base_currency AND q.target_currency IS NOT DISTINCT FROM k.target_currency
+GROUP BY q.trade_date, q.base_currency, q.target_currency
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fxspark.llm import quality
 
@@ -32,3 +34,18 @@ def test_quality_stage_keeps_all_documents_without_enough_labels(spark, document
     model = quality.fit_rules(docs, spark.read.parquet(f"{tmp_path}/labels.parquet"))
     score = quality.score_quality(docs, model).first().score
     assert abs(score - 2 / 12) < 1e-9
+
+
+def test_clashing_columns_and_empty_documents(spark, documents, tmp_path):
+    names = ["secrets", "statistics", "score", "ids", "decoded"]
+    # Made-up texts and a made-up password.
+    docs = documents(None, "", "password=abcdef and more", "some words", "some words").withColumns({n: F.lit(n) for n in names})
+    docs.selectExpr("doc_id", "1 as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    for rows, want in ((docs, {2: "[assign] and more", 3: "some words"}), (docs.limit(0), {})):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            rows = stage(spark, rows, str(tmp_path)).checkpoint()
+            assert rows.columns == docs.columns
+        assert {r.doc_id: r.text for r in rows.collect()} == want
+        assert all(r[n] == n for r in rows.collect() for n in names)
+        encoded = corpus_pipeline.encoded_documents(spark, rows, str(tmp_path)).collect()
+        assert {r.doc_id for r in encoded} == set(want) and all(r.lossless and r.n_tokens == len(r.ids) for r in encoded)

@@ -32,7 +32,7 @@ from fxspark.llm.vocabulary import WHITE_SPACE, RecentValues, byte_characters, p
 #: Bytes of the texts, or of the ids, that are handled at a time; a longer text is handled alone.
 PIECE = 4 << 20
 #: Bytes of each generation of the two memos of encoded words.
-MEMO = 32 << 20
+MEMO = 48 << 20
 #: How byte-level vocabularies split a text into words: contractions, then runs of letters,
 #: numbers or other signs with at most one leading space, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from fxspark.llm.bpe import merge_symbols
 from fxspark.llm.vocabulary import WHITE_SPACE, RecentValues, byte_characters, parsed, tokenizer_text
 
+#: Bytes of each generation of the memo of counted runs.
+MEMO = 80 << 20
 #: Symbols of a piece of a long run.
 PIECE = 4096
 #: Words of this vocabulary: contractions, letters, single digits, runs of other signs.
@@ -117,13 +119,13 @@ class CountingTransducer:
                     self.token_at.append(None)
                 node = self.trie[node][s]
             self.token_at[node] = i
-        self.stable = RecentValues(self._stable)
+        self.stable = RecentValues(self._stable, MEMO // 2)
         self._reset()
         split = WORDS.replace(r"\s", WHITE_SPACE)
         self.words = regex.compile(split).findall
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.chunks = re.compile(f"[^{WHITE_SPACE}]+").findall
-        self.of_chunk = RecentValues(self._chunk)
+        self.of_chunk = RecentValues(self._chunk, MEMO)
 
     def _reset(self) -> None:
         start = ((0, -1, 0),)

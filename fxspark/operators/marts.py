@@ -58,6 +58,12 @@ def volatility_risk_levels(ranking: DataFrame, levels=RISK_LEVELS) -> DataFrame:
                          label.alias("risk_level"))
 
 
+def average_above(short: int = 7, long: int = 30, digits: int = 6) -> F.Column:
+    """Whether a row's short moving average lies above the long one, rounded; never with a NULL average."""
+    return F.coalesce(round_half_up(f"moving_avg_{short}d", digits) > round_half_up(f"moving_avg_{long}d", digits),
+                      F.lit(False))
+
+
 def ma_crossover(rates: DataFrame, short: int = 7, long: int = 30, digits: int = 6) -> DataFrame:
     """Rows where the short moving average moves above, or stops being above, the long one.
 
@@ -66,10 +72,9 @@ def ma_crossover(rates: DataFrame, short: int = 7, long: int = 30, digits: int =
     """
     w = series_window()
     ma_s, ma_l = f"moving_avg_{short}d", f"moving_avg_{long}d"
-    above = F.coalesce(round_half_up(ma_s, digits) > round_half_up(ma_l, digits), F.lit(False))
     eligible = (rates.withColumn("_pos", F.row_number().over(w))
                 .where(F.col("_pos") >= long)
-                .withColumn("_above", above))
+                .withColumn("_above", average_above(short, long, digits)))
     prev = F.lag("_above").over(w)
     flagged = eligible.withColumn("_prev", prev)
     return flagged.where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("_above"))).select(

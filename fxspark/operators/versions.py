@@ -49,14 +49,19 @@ def quote_versions(raw: DataFrame) -> DataFrame:
                            following.alias("valid_to"), "files")
 
 
+def latest_rates(raw: DataFrame) -> DataFrame:
+    """Every quote with the rate it has in the latest file that carries it, the largest one there."""
+    return rated_quotes(raw).groupBy(*QUOTE).agg(
+        F.max(F.struct("snapshot_file", "exchange_rate"))["exchange_rate"].alias("exchange_rate"))
+
+
 def daily_rate_calendar(raw: DataFrame) -> DataFrame:
     """The rate of each currency pair on every day from its first to its last quote.
 
     A quote's rate is the one in the latest file that carries it. It holds until the day before the
     pair's next quote, so weekends and gaps take the last known rate and nothing is carried back.
     """
-    latest = rated_quotes(raw).groupBy(*QUOTE).agg(
-        F.max(F.struct("snapshot_file", "exchange_rate"))["exchange_rate"].alias("exchange_rate"))
+    latest = latest_rates(raw)
     series = Window.partitionBy("base_currency", "target_currency").orderBy("trade_date")
     until = F.coalesce(F.date_sub(F.lead("trade_date").over(series), 1), "trade_date")
     days = latest.withColumn("_until", until).withColumn(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fxspark import lookups
-from fxspark.operators import correlation, summaries
+from fxspark.operators import correlation, signals, summaries
 from fxspark.plans import common
 
 
@@ -56,6 +56,14 @@ def currency_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.currency_regions(common.rates(spark, tables_dir))
 
 
+def volatility_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.volatility_alerts(common.rates(spark, tables_dir))
+
+
+def strategy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.strategy_backtest(common.rates(spark, tables_dir))
+
+
 # Expected results of the queries above as DuckDB SQL over the stored tables (as views).
 # Correlations here use the plain row-pair self-join, an independent check of
 # the moment-based Spark plans.
@@ -151,3 +159,30 @@ CURRENCY_REGIONS_SQL = common.over_rates(f"""
 SELECT target_currency, {_REGION.format(t="d")} AS currency_region
 FROM (SELECT DISTINCT target_currency FROM r) d
 """)
+
+_PLACED_SQL = f"""
+, placed AS (
+  SELECT *, row_number() OVER w AS place, lag(volatility_30d) OVER w AS usual_volatility,
+    lag(coalesce({common.sql_round("moving_avg_7d", 6)} > {common.sql_round("moving_avg_30d", 6)}, false)) OVER w AS above
+  FROM r WINDOW w AS (PARTITION BY target_currency ORDER BY {common.SERIES_ORDER_SQL}))
+"""
+
+VOLATILITY_ALERTS_SQL = common.over_rates(f"""{_PLACED_SQL}
+SELECT trade_date, base_currency, target_currency, exchange_rate,
+  {common.sql_label("target_currency", lookups.MARKET_GROUPS)} AS currency_group, daily_return, usual_volatility,
+  abs(daily_return) / usual_volatility AS times_usual
+FROM placed WHERE place >= 31 AND usual_volatility > 0 AND abs(daily_return) > 3 * usual_volatility
+""")
+
+STRATEGY_BACKTEST_SQL = common.over_rates(f"""{_PLACED_SQL}
+, traded AS (SELECT * FROM placed WHERE place >= 31 AND daily_return > -100),
+strategies AS (SELECT unnest(['HOLD', 'MONDAY', 'NO_FRIDAY', 'MA_CROSSOVER']) AS strategy),
+decided AS (
+  SELECT *, CASE strategy WHEN 'HOLD' THEN true WHEN 'MONDAY' THEN isodow(trade_date) = 1
+    WHEN 'NO_FRIDAY' THEN isodow(trade_date) <> 5 ELSE above END AS held
+  FROM traded CROSS JOIN strategies)
+SELECT target_currency, strategy, CAST(count(*) FILTER (WHERE held) AS BIGINT) AS days,
+  coalesce(product(1 + daily_return / 100) FILTER (WHERE held), 1.0) AS growth,
+  avg(CAST(daily_return > 0 AS INTEGER)) FILTER (WHERE held) AS win_share
+FROM decided GROUP BY target_currency, strategy
+""")

@@ -44,17 +44,10 @@ def correlation_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.correlation_clusters(common.rates(spark, tables_dir))
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, database: str = SHEETS) -> DataFrame:
-    """Write all sheets from one stored state of the rate table; returns (sheet, rows).
-
-    Each run writes new folders. The views of ``database`` move to them once all sheets are
-    written, so a refresh that fails leaves the previous dashboard as it was.
-    """
-    out = run_folder(spark, "dashboard")
-    common.rates(spark, tables_dir).write.parquet(f"{out}/rates")
-    rates = spark.read.parquet(f"{out}/rates")
+def dashboard_sheets(rates: DataFrame) -> dict[str, DataFrame]:
+    """The six sheets and the headline tiles of one rate table."""
     frame = statistics.analysis_frame(rates)
-    sheets = {
+    return {
         "market_snapshot": marts.market_snapshot(rates),
         "rate_trends": marts.rate_trends(rates),
         "volatility_risk_levels": marts.volatility_risk_levels(statistics.volatility_ranking(frame)),
@@ -63,6 +56,18 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, database: str = SHEE
         "quarterly_performance": marts.quarterly_performance(rates),
         "market_kpis": marts.market_kpis(rates, common.RUN_TS),
     }
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, database: str = SHEETS) -> DataFrame:
+    """Write all sheets from one stored state of the rate table; returns (sheet, rows).
+
+    Each run writes new folders. The views of ``database`` move to them once all sheets are
+    written, so a refresh that fails leaves the previous dashboard as it was.
+    """
+    out = run_folder(spark, "dashboard")
+    common.rates(spark, tables_dir).write.parquet(f"{out}/rates")
+    rates = spark.read.parquet(f"{out}/rates")
+    sheets = dashboard_sheets(rates)
     for name, sheet in sheets.items():
         sheet.write.parquet(f"{out}/{name}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

@@ -147,7 +147,7 @@ def approx_distinct_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Expected results of the ETL and audit queries as DuckDB SQL.
 _GOOD_DATE = ("coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
               "AND try_cast(date AS DATE) IS NOT NULL, false)")
-_GOOD = f"(_corrupt_record IS NULL AND {_GOOD_DATE})"
+GOOD_ROW_SQL = f"(_corrupt_record IS NULL AND {_GOOD_DATE})"
 
 PROCESSED_RATES_SQL = common.PROCESSED_RATES_SQL
 TYPED_RATES_SQL = common.TYPED_RATES_SQL
@@ -155,7 +155,7 @@ DEDUPE_RATES_SQL = common.DEDUPE_RATES_SQL
 
 CORRUPT_SPLIT_SQL = f"""
 SELECT *, CASE WHEN _corrupt_record IS NOT NULL THEN 'corrupt' ELSE 'bad_date' END AS reason
-FROM snapshot_quotes WHERE NOT {_GOOD}
+FROM snapshot_quotes WHERE NOT {GOOD_ROW_SQL}
 """
 
 CATALOG_PARTITIONS_SQL = common.over_rates("""
@@ -184,7 +184,7 @@ FROM c
 RATE_REVISIONS_SQL = f"""
 WITH g AS (
   SELECT CAST(date AS DATE) AS trade_date, base_currency, target_currency, exchange_rate, snapshot_file
-  FROM snapshot_quotes WHERE {_GOOD} AND exchange_rate IS NOT NULL),
+  FROM snapshot_quotes WHERE {GOOD_ROW_SQL} AND exchange_rate IS NOT NULL),
 latest AS (
   SELECT trade_date, base_currency, target_currency, exchange_rate AS latest_rate FROM (
     SELECT *, row_number() OVER (PARTITION BY trade_date, base_currency, target_currency
@@ -206,7 +206,7 @@ QUOTE_VERSIONS_SQL = f"""
 WITH g AS (
   SELECT CAST(date AS DATE) AS trade_date, base_currency, target_currency, snapshot_file,
     max(exchange_rate) AS exchange_rate
-  FROM snapshot_quotes WHERE {_GOOD} AND exchange_rate IS NOT NULL
+  FROM snapshot_quotes WHERE {GOOD_ROW_SQL} AND exchange_rate IS NOT NULL
   GROUP BY 1, 2, 3, 4),
 l AS (
   SELECT *, lag(exchange_rate) OVER (PARTITION BY trade_date, base_currency, target_currency
@@ -258,7 +258,7 @@ FROM s LEFT JOIN rev ON s.target_currency = rev.target_currency
 """
 
 SNAPSHOT_REPLAY_AUDIT_SQL = f"""
-WITH t AS (SELECT *, {_GOOD} AS good FROM snapshot_quotes),
+WITH t AS (SELECT *, {GOOD_ROW_SQL} AS good FROM snapshot_quotes),
 files AS (
   SELECT snapshot_file, max({{'y': run_year, 'm': run_month}}).y AS run_year,
     max({{'y': run_year, 'm': run_month}}).m AS run_month, CAST(count(*) AS BIGINT) AS rows,

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxspark.operators import features, reconcile, upsert
+from fxspark.operators import compaction, features, reconcile, upsert
 from fxspark.plans import common, etl, ingest
-from fxspark.schemas import PROCESSED_COLUMNS, QUOTE_KEY
+from fxspark.schemas import PROCESSED_COLUMNS, QUOTE_KEY, SNAPSHOT_QUOTES
 from fxspark.session import run_folder
 from fxspark.sources import catalog, tables
 
@@ -57,6 +57,28 @@ def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "snapshots": etl.dedupe_rates(spark, tables_dir), "history": tables.rate_history(spark, tables_dir)})
 
 
+def publish_compacted_snapshots(raw: DataFrame, path: str, database: str = "currency_raw",
+                                table: str = "compacted_snapshots") -> str:
+    """Write the compacted store to ``path`` in folders of run year and month and register it.
+
+    The store counts only if it yields the same distinct quotes as ``raw``. Otherwise ``ValueError``
+    is raised and the registered table stays on the store that it had.
+    """
+    spark, folders = raw.sparkSession, ("run_year", "run_month")
+    catalog.parquet_partitioned_write(compaction.compact_snapshots(raw), path, folders)
+    stored = spark.read.schema(SNAPSHOT_QUOTES).parquet(path)
+    if not compaction.same_quotes(features.distinct_quotes(raw), features.distinct_quotes(stored)):
+        raise ValueError(f"the compacted snapshots at {path} don't hold the same quotes as their source")
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SNAPSHOT_QUOTES)
+    return catalog.catalog_register(spark, path, database, table, ddl, folders)
+
+
+def snapshot_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored snapshot rows, shrunk to those that bring something new."""
+    name = publish_compacted_snapshots(tables.snapshot_quotes(spark, tables_dir), run_folder(spark, "compacted_snapshots"))
+    return spark.table(name).select(*SNAPSHOT_QUOTES.fieldNames())
+
+
 # Expected results of the merge and the refresh as DuckDB SQL.
 _NEW_QUOTES = f"""
 new_quotes AS (
@@ -98,3 +120,18 @@ FROM q JOIN known k ON q.trade_date = k.trade_date AND q.source = k.source
   AND q.base_currency IS NOT DISTINCT FROM k.base_currency AND q.target_currency IS NOT DISTINCT FROM k.target_currency
 GROUP BY q.trade_date, q.base_currency, q.target_currency
 """
+
+SNAPSHOT_COMPACTION_SQL = f"""
+WITH good AS (SELECT DISTINCT * FROM snapshot_quotes WHERE {etl.GOOD_ROW_SQL}),
+states AS (
+  SELECT date, base_currency, target_currency, snapshot_file,
+    list_sort(list(DISTINCT coalesce(CAST(exchange_rate AS VARCHAR), 'none'))) AS state
+  FROM good GROUP BY ALL),
+marked AS (
+  SELECT *, lag(state) OVER (PARTITION BY date, base_currency, target_currency ORDER BY snapshot_file) AS previous
+  FROM states)
+SELECT g.* FROM good g JOIN marked m ON g.date = m.date AND g.snapshot_file = m.snapshot_file
+  AND g.base_currency IS NOT DISTINCT FROM m.base_currency AND g.target_currency IS NOT DISTINCT FROM m.target_currency
+WHERE previous IS DISTINCT FROM state
+UNION ALL SELECT * FROM snapshot_quotes WHERE NOT {etl.GOOD_ROW_SQL}
+"""

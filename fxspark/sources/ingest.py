@@ -8,7 +8,7 @@ in the same second share a file name and the later payload id wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxspark.lookups import DEFAULT_BASE
@@ -21,9 +21,12 @@ from fxspark.sources.snapshots import (
 )
 
 
-def raw_snapshot_write(payloads: DataFrame, root: str, start: str = DEFAULT_START) -> DataFrame:
+def raw_snapshot_write(payloads: DataFrame, root: str, start: str = DEFAULT_START,
+                       file_name: Column | None = None) -> DataFrame:
     """Write one snapshot file per payload with records under ``root``; return the receipts.
 
+    ``file_name`` names the files in place of the fetch second, for callers that need every payload kept.
+
     Receipt per payload: payload_id, base_currency, records, written and
     snapshot_file (NULL when the payload had no records in range). The
     receipts are materialised after the files are written.
@@ -32,7 +35,7 @@ def raw_snapshot_write(payloads: DataFrame, root: str, start: str = DEFAULT_STAR
     per_payload = payloads.select(
         "payload_id",
         F.coalesce("base", F.lit(DEFAULT_BASE)).alias("base_currency"),
-        snapshot_file_name("fetched_at").alias("file"),
+        (snapshot_file_name("fetched_at") if file_name is None else file_name).alias("file"),
     )
     bodies = (flat.groupBy("payload_id")
               .agg(F.count(F.lit(1)).alias("records"),

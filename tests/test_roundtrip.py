@@ -7,6 +7,7 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from fxspark.operators import features
@@ -134,3 +135,12 @@ def test_payload_panel_with_single_base_equals_rate_table(spark, sf001):
     cols = ["trade_date", "base_currency", "target_currency", "exchange_rate", "daily_return",
             "moving_avg_7d", "moving_avg_30d", "volatility_30d"]
     assert not compare(spark_rows(panel.select(*cols)), spark_rows(table.select(*cols)))
+
+
+def test_text_files_are_written_as_they_come(spark, tmp_path):
+    # The last of 40 texts of one task can't be computed; the files before it don't wait for it.
+    text = F.when(F.col("id") < 39, F.repeat(F.lit("x"), F.lit(1 << 20))).otherwise(F.raise_error(F.lit("no text")).cast("string"))
+    files = spark.range(0, 40, 1, 1).select(F.format_string("year=2024/month=01/%02d.json", "id").alias("path"), text.alias("text"))
+    with pytest.raises(Exception, match="no text"):
+        snapshots.write_text_files(files, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.json"))) > 20

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxspark.functions.columns import iso_date
@@ -11,6 +11,27 @@ from fxspark.operators import quality
 QUOTE = ["trade_date", "base_currency", "target_currency"]
 #: Leading characters of a file path that name its run month. Paths that share them are neighbours in path order.
 MONTH_PREFIX = 19
+#: The last 20 characters of a file path that ends with its run time.
+RUN_TIME = r"^[0-9]{8}_[0-9]{6}\.json\z"
+
+
+def run_parts(path: str = "snapshot_file") -> dict[str, Column]:
+    """A file path as ``_folder``, the text before its run time, and ``_run``, the run time as a number.
+
+    Paths with the same ``_folder`` are in the order of ``_run``. Its extremes are found by hashing, where those of
+    texts need every row sorted. A path without a run time is ``_folder`` as a whole, with -1.
+    """
+    end = F.right(path, F.lit(20))
+    stamped = end.rlike(RUN_TIME)
+    return {"_folder": F.when(stamped, F.left(path, F.char_length(path) - 20)).otherwise(F.col(path)),
+            "_run": F.when(stamped, F.translate(end, "_.json", "").try_cast("long")).otherwise(-1)}
+
+
+def run_path(run: str) -> Column:
+    """The file path that ``run_parts`` took apart."""
+    digits = F.lpad(F.col(run).cast("string"), 14, "0")
+    return F.when(F.col(run) < 0, F.col("_folder")).otherwise(
+        F.concat("_folder", F.left(digits, F.lit(8)), F.lit("_"), F.right(digits, F.lit(6)), F.lit(".json")))
 
 
 def rated_quotes(raw: DataFrame) -> DataFrame:
@@ -50,9 +71,13 @@ def quote_versions(raw: DataFrame) -> DataFrame:
 
 
 def latest_rates(raw: DataFrame) -> DataFrame:
-    """Every quote with the rate it has in the latest file that carries it, the largest one there."""
-    return rated_quotes(raw).groupBy(*QUOTE).agg(
-        F.max(F.struct("snapshot_file", "exchange_rate"))["exchange_rate"].alias("exchange_rate"))
+    """Every quote with the rate it has in the latest file that carries it, the largest one there.
+
+    Each rate is reduced to its last run in a folder first, which takes no sort of the raw rows.
+    """
+    last = rated_quotes(raw).withColumns(run_parts()).groupBy(*QUOTE, "exchange_rate", "_folder").agg(F.max("_run").alias("_run"))
+    return last.groupBy(*QUOTE).agg(
+        F.max(F.struct(run_path("_run").alias("file"), "exchange_rate"))["exchange_rate"].alias("exchange_rate"))
 
 
 def daily_rate_calendar(raw: DataFrame) -> DataFrame:

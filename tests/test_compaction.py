@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from fxspark.operators import compaction, features, quality, versions
@@ -34,6 +36,32 @@ def test_bad_rows_all_stay(spark):
     assert len(kept(spark, rows)) == 4
 
 
+def stamped(quote: int, run: int, rate: float | None, note: str = "2024"):
+    month = run // 10 + 1
+    file = f"year=2024/month={month:02d}/currency_data_2024{month:02d}{run % 10 + 1:02d}_150000.json"
+    return file, 2024, month, f"2024-01-{quote + 1:02d}", "EUR", "USD" if quote % 2 else None, rate, note, "01", None
+
+
+def test_spans_of_rates_tell_the_same_as_single_files(spark):
+    # Quotes that hold one rate, change it once, return to it, lose it, or have several in a file.
+    draw = random.Random(5)
+    rates = [lambda run: 1.0, lambda run: 1.0 + (run > 14), lambda run: float(run in (3, 4, 17)), lambda run: draw.choice([1.0, 2.0, None]),
+             lambda run: None if run < 20 else 1.0]
+    rows = [stamped(quote, run, rates[quote % 5](run), draw.choice(["2024", "24"]))
+            for quote in range(20) for run in range(40) for _ in range(draw.choice([0, 1, 2]))]
+    raw = spark.createDataFrame(rows, SNAPSHOT_QUOTES).cache()
+    small, single = compaction.compact_snapshots(raw), compaction.changes_by_file(raw).select(*raw.columns)
+    assert small.exceptAll(single).isEmpty() and single.exceptAll(small).isEmpty()
+
+
+def test_only_alternating_rates_are_compared_by_file(spark):
+    rows = [stamped(0, run, 1.0 + (run > 5)) for run in range(10)] + [stamped(1, run, 1.0 + run % 2) for run in range(10)]
+    small = compaction.compact_snapshots(spark.createDataFrame(rows, SNAPSHOT_QUOTES))
+    assert small.count() == 2 + 10
+    plan = small._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("collect_list") < plan.index("Join LeftSemi")
+
+
 def test_tables_built_from_it_are_the_same(spark, odd):
     raw = tables.snapshot_quotes(spark, odd)
     small = spark.createDataFrame(compaction.compact_snapshots(raw).collect(), SNAPSHOT_QUOTES).cache()

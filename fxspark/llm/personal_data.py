@@ -42,8 +42,6 @@ EXTRA = ["number", "worded"]
 #: Characters before a candidate that count as its context, and words there that announce personal data.
 CONTEXT = 24
 ANNOUNCED = r"(?i)phone|tel|call|fax|mobil|card|account|iban|contact|mail|address"
-#: Documents whose candidates the trees are fitted on, at most.
-TRAINING_DOCUMENTS = 20_000
 
 
 def passes_luhn(value: Column) -> Column:
@@ -126,39 +124,37 @@ class SpanModel:
         return 1 / (1 + F.exp(-2 * total))
 
 
-def fit_spans(documents: DataFrame, rows: int = TRAINING_DOCUMENTS, precision: float = 0.98) -> SpanModel:
-    """Learn from at most ``rows`` documents, chosen by a hash of their id.
+def fit_spans(documents: DataFrame, precision: float = 0.98) -> SpanModel:
+    """Learn from the candidates of all documents.
 
     A candidate with the outline of a rewritten number or address may be personal data itself, so
     it is no example of either kind. A quarter of the examples is held out. The threshold is the
     lowest score from which on at least ``precision`` of them are positive. If no score reaches
     that, or there are fewer than ten examples of either kind, nothing is added to the exact formats.
+    Examples that look the same to the trees are counted and become one weighted row.
     """
     shared_root(documents.sparkSession)
-    chosen = (documents.select("doc_id").where("doc_id is not null").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    found = find_candidates(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    found = find_candidates(documents.select("text"))
     def example(span: Column, label: float) -> Column:
-        return F.struct(features(F.col("_scan_text"), span).alias("values"), F.xxhash64(span["value"], span["start"]).alias("hash"),
-                        outline(span).alias("outline"), F.lit(label).alias("label"))
+        return F.struct(features(F.col("_scan_text"), span).alias("values"), outline(span).alias("outline"),
+                        (F.pmod(F.xxhash64(span["value"], span["start"]), F.lit(4)) == 0).alias("held"), F.lit(label).alias("label"))
 
     known = F.filter(F.transform("_base", rewritten), lambda s: s["value"].rlike(f"^(?:{NUMBER}|{WORDED})$"))
     others = F.filter("_wide", lambda s: ~F.exists("_base", lambda b: overlaps(b, s)))
     told = found.select(F.explode(F.concat(
-        F.transform(known, lambda s: example(s, 1.0)), F.transform(others, lambda s: example(s, 0.0)))).alias("x")).select(
-        "x.*", array_to_vector("x.values").alias("features")).checkpoint()
+        F.transform(known, lambda s: example(s, 1.0)), F.transform(others, lambda s: example(s, 0.0)))).alias("x")).groupBy(
+        "x.values", "x.outline", "x.held", "x.label").agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint()
     positive = told.where("label = 1")
-    examples = positive.unionByName(told.where("label = 0").join(
-        F.broadcast(positive.select("outline").distinct()), "outline", "left_anti"))
-    counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+    examples = positive.unionByName(told.where("label = 0").join(positive.select("outline").distinct(), "outline", "left_anti")).groupBy(
+        "values", "held", "label").agg(F.sum("weight").alias("weight")).withColumn("features", array_to_vector("values")).checkpoint()
+    counts = {r["label"]: r["n"] for r in examples.groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < 10:
         return SpanModel((), 2.0)
-    held = F.pmod("hash", F.lit(4)) == 0
-    grown = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(examples.where(~held))
+    grown = GBTClassifier(maxIter=8, maxDepth=3, seed=7, weightCol="weight").fit(examples.where("not held"))
     model = SpanModel(tuple(grown_trees(grown)), 2.0)
     # Trees give few distinct scores: one row each, and running sums from the highest down.
-    by_score = examples.where(held).groupBy(F.round(model.score(F.col("values")), 6).alias("score")).agg(
-        F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
+    by_score = examples.where("held").groupBy(F.round(model.score(F.col("values")), 6).alias("score")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
     down = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     limit = (by_score.withColumn("share", F.sum("right").over(down) / F.sum("all").over(down))
              .where(F.col("share") >= precision).agg(F.min("score")).first()[0])

@@ -5,8 +5,8 @@ merge rank of every neighbouring pair; the lowest rank (leftmost on ties) is mer
 first, its new neighbours join the queue, and entries whose pair has meanwhile
 changed are skipped when they surface. Decoding concatenates the vocabulary strings.
 
-Words repeat, so each Python worker keeps a memo of encoded words, bounded in bytes. Texts are
-handled in pieces of a few megabytes, and encoding and decoding share one pass, so a worker's
+Words repeat, so each Python worker keeps one memo of encoded words and runs of words, bounded in bytes. Texts are
+handled in pieces of about a megabyte, and encoding and decoding share one pass, so a worker's
 memory depends on neither the table nor the size of Spark's batches. Tasks need only their own
 rows: no shuffle, and a lost executor costs its running tasks.
 """
@@ -30,9 +30,9 @@ from fxspark.llm.names import free_names
 from fxspark.llm.vocabulary import WHITE_SPACE, RecentValues, byte_characters, parsed, token_bytes, tokenizer_text
 
 #: Bytes of the texts, or of the ids, that are handled at a time; a longer text is handled alone.
-PIECE = 4 << 20
-#: Bytes of each generation of the two memos of encoded words.
-MEMO = 48 << 20
+PIECE = 1 << 20
+#: Bytes of each generation of the memo of encoded words.
+MEMO = 24 << 20
 #: How byte-level vocabularies split a text into words: contractions, then runs of letters,
 #: numbers or other signs with at most one leading space, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -70,7 +70,7 @@ def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, i
 class BytePairEncoder:
     """Encoder for one byte-level BPE tokenizer file (its JSON text).
 
-    Memos hold ids as packed 32-bit integers, so a text's ids are one concatenation of bytes.
+    The memo holds ids as packed 32-bit integers, so a text's ids are one concatenation of bytes.
     """
 
     def __init__(self, spec: str):
@@ -87,11 +87,14 @@ class BytePairEncoder:
         self.runs = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+").findall
         self.words = regex.compile(WORDS.replace(r"[^\s", f"[^{WHITE_SPACE}").replace(r"\S", f"[^{WHITE_SPACE}]")
                                    .replace(r"\s", f"[{WHITE_SPACE}]")).findall
-        self.of_word = RecentValues(self._word, MEMO)
-        self.of_run = RecentValues(lambda run: b"".join(map(self.of_word.__getitem__, self.words(run))), MEMO)
-
-    def _word(self, word: str) -> bytes:
-        return packed(merge_symbols([self.byte_ids[b] for b in word.encode()], self.merges))
+        self.of_run = RecentValues(self._run, MEMO)
+
+    def _run(self, run: str) -> bytes:
+        """A single word is merged; the words of a longer run are runs themselves and share its memo."""
+        words = self.words(run)
+        if len(words) > 1:
+            return b"".join(map(self.of_run.__getitem__, words))
+        return packed(merge_symbols([self.byte_ids[b] for b in run.encode()], self.merges))
 
     def _plain(self, text: str) -> bytes:
         return b"".join(map(self.of_run.__getitem__, self.runs(text)))

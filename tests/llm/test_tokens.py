@@ -89,6 +89,16 @@ def test_memo_is_bounded_in_bytes():
     assert 50_000 < held < 200_000 and "often" in memo
 
 
+def test_encoder_holds_each_word_once(monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO", 100_000)
+    own = bpe.BytePairEncoder(tokenizer_text(BYTE_BPE))
+    for i in range(5000):
+        own.encode(f" made{i} up{i}, word{i}!")
+    memos = [m for m in vars(own).values() if isinstance(m, RecentValues)]
+    held = sum(getsizeof(k) + getsizeof(v) + m.ENTRY for m in memos for part in (m, m.old) for k, v in part.items())
+    assert 100_000 < held < 210_000
+
+
 def test_any_cut_of_a_run_gives_the_same_count():
     random.seed(5)
     own, other = transducer(tokenizer_text(WORD_BPE)), library(WORD_BPE)

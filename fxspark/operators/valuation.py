@@ -16,8 +16,11 @@ def convert_amounts(amounts: DataFrame, quotes: DataFrame, to: str = DEFAULT_BAS
     its currency's latest rate of base ``to`` on or before its date, however old. Amounts without such
     a rate stay, with NULLs. Rates are looked up once for each currency and day that occurs, and the
     few days found are joined to the amounts, so a currency that most amounts are in needs no large window.
+    Quotes of currencies without amounts are dropped first; the broadcast lets Spark do so below the
+    aggregates that ``quotes`` comes from.
     """
-    rates = quotes.where(F.col("base_currency") == to).select(
+    held = F.broadcast(amounts.select(F.col("currency").alias("target_currency")).distinct())
+    rates = quotes.where(F.col("base_currency") == to).join(held, "target_currency", "left_semi").select(
         F.col("target_currency").alias("currency"), F.col("trade_date").alias("amount_date"),
         F.struct(F.col("trade_date").alias("rate_date"), "exchange_rate").alias("_rate"))
     asked = amounts.select("currency", "amount_date").where("currency IS NOT NULL AND amount_date IS NOT NULL").distinct()

@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from fxspark.operators import valuation
+from fxspark.operators import valuation, versions
+from fxspark.schemas import SNAPSHOT_QUOTES
 
 DAY = dt.date(2024, 3, 1)
 
@@ -28,6 +29,14 @@ def test_amounts_take_the_latest_earlier_rate(spark):
                    (9, DAY, 0.0, None), (10, DAY, 2.0, None)]
 
 
+def test_quotes_of_other_currencies_are_dropped_before_their_latest_rates_are_found(spark):
+    raw = spark.createDataFrame([(None,) * len(SNAPSHOT_QUOTES)], SNAPSHOT_QUOTES)
+    amounts = spark.createDataFrame([(DAY, "USD", 8.0)], "amount_date date, currency string, amount double")
+    converted = valuation.convert_amounts(amounts, versions.latest_rates(raw))
+    _, joined, below = converted._jdf.queryExecution().optimizedPlan().toString().partition("LeftSemi")
+    assert joined and "max(_run" not in below
+
+
 @pytest.fixture
 def frame(spark):
     """USD rises by 1, 2, ... 40 percent on 40 days; one GBP return comes from an unusable rate."""

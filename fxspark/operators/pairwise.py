@@ -21,6 +21,10 @@ which are entries of the matrix products C'C, V'V, S'V, Q'V and S'S.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +35,6 @@ _PARTIAL_SCHEMA = ("currency1 string, currency2 string, "
 
 def _block_products(pdf):
     """Partial pair sums of one (date block, tile pair) group of cells."""
-    import numpy as np
-    import pandas as pd
-
     left = pdf[pdf["_side"] == 0]
     right = pdf[pdf["_side"] == 1]
     dates = np.unique(pdf["trade_date"].to_numpy())
@@ -126,35 +127,83 @@ def full_matrix_moments(cells: DataFrame, key: str = "target_currency", value: s
 
     ``cells`` has one non-NULL value per (trade_date, key) and ``D``, the number of dates of the
     grid; missing cells are 0. Each pair of tiles is one group that writes its whole block of the
-    matrix, so the number of tasks grows with the codes. A group holds two tiles of the calendar.
+    matrix, so the number of tasks grows with the codes. A group is read in date order, so a task holds
+    the sums of two tiles and a few dates at a time, however long the calendar is.
     """
     count = tile_count(cells, key, tile_codes) if tiles is None else F.lit(tiles)
-    groups = routed(cells.select("trade_date", F.col(key).alias("code"), F.col(value).alias("x"), "D"), "code", count)
-    return groups.groupBy("_t1", "_t2").applyInPandas(_matrix_block, MOMENTS)
-
-
-def _matrix_block(pdf):
+    groups = routed(cells.select(F.unix_date("trade_date").alias("day"), F.col(key).alias("code"), F.col(value).alias("x"), "D"),
+                    "code", count)
+    in_order = groups.repartition("_t1", "_t2").sortWithinPartitions("_t1", "_t2", "day")
+    return in_order.groupBy("_t1", "_t2").applyInPandas(_matrix_block, MOMENTS)
+
+
+def _whole_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, which come by day, in frames that never part the rows of a day."""
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch])
+        if not rows["day"].is_monotonic_increasing:
+            raise ValueError("the cells of a pair of tiles must come in date order")
+        last = rows["day"] == rows["day"].iloc[-1]
+        if not last.all():
+            yield rows[~last]
+        rest = rows[last]
+    if rest is not None:
+        yield rest
+
+
+class _Tile:
+    """Running sums, sums of squares, minima and maxima of one tile's codes; a code is 0 on days without a cell."""
+
+    def __init__(self):
+        self.places, self.moments = {}, np.zeros((4, 0))
+
+    def add(self, codes: pd.Series, at: np.ndarray, x: pd.Series, days: int, first: bool) -> np.ndarray:
+        """Take in the next ``days`` days; returns their values, one column for each code so far."""
+        for code in codes.unique():
+            self.places.setdefault(code, len(self.places))
+        start = np.array([[0.0], [0.0], [np.inf], [-np.inf]]) if first else np.zeros((4, 1))
+        self.moments = np.hstack([self.moments, np.repeat(start, len(self.places) - self.moments.shape[1], axis=1)])
+        grid = np.zeros((days, len(self.places)))
+        grid[at, codes.map(self.places).to_numpy(dtype=int)] = x
+        total, squares, low, high = self.moments
+        self.moments = np.stack([total + grid.sum(axis=0), squares + (grid**2).sum(axis=0),
+                                 np.minimum(low, grid.min(axis=0)), np.maximum(high, grid.max(axis=0))])
+        return grid
+
+    def columns(self, gaps: bool) -> tuple[np.ndarray, ...]:
+        """Codes, sums, sums of squares, and whether each code is constant; ``gaps``: some days had no cell of any code."""
+        total, squares, low, high = self.moments
+        if gaps:
+            low, high = np.minimum(low, 0), np.maximum(high, 0)
+        return np.array(list(self.places), dtype=object), total, squares, low == high
+
+
+def _matrix_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One block of the matrix, and its mirror image unless it lies on the diagonal."""
-    import numpy as np
-    import pandas as pd
-
-    dates, at = np.unique(pdf["trade_date"].to_numpy(), return_inverse=True)
-    total, sides = pdf["D"].iloc[0], []
-    for side in (0, 1):
-        own = (pdf["_side"] == side).to_numpy()
-        codes, column = np.unique(pdf["code"].to_numpy()[own].astype(str), return_inverse=True)
-        grid = np.zeros((len(dates), len(codes)))
-        grid[at[own], column] = pdf["x"].to_numpy()[own]
-        absent = {} if len(dates) == total else {"initial": 0.0}
-        constant = grid.min(axis=0, **absent) == grid.max(axis=0, **absent)
-        sides.append((codes, grid, grid.sum(axis=0), (grid**2).sum(axis=0), constant))
-    (a, x, *left), (b, y, *right) = sides
-    product = x.T @ y
-
-    def rows(codes1, codes2, of1, of2, p):
-        i, j = (k.reshape(-1) for k in np.indices(p.shape))
-        return pd.DataFrame(dict(zip([f.split(" ")[0] for f in MOMENTS.split(", ")], [
-            codes1[i], codes2[j], *(m[i] for m in of1), *(m[j] for m in of2), p.reshape(-1)])))
-
-    block = rows(a, b, left, right, product)
-    return block if pdf["_same"].iloc[0] else pd.concat([block, rows(b, a, right, left, product.T)])
+    tiles, product, seen = (_Tile(), _Tile()), np.zeros((0, 0)), 0
+    for rows in _whole_days(batches):
+        days, at = np.unique(rows["day"], return_inverse=True)
+        grids = []
+        for side, tile in enumerate(tiles):
+            own = (rows["_side"] == side).to_numpy()
+            grids.append(tile.add(rows["code"][own], at[own], rows["x"][own], len(days), first=not seen))
+        new = grids[0].T @ grids[1]
+        new[:product.shape[0], :product.shape[1]] += product
+        product, seen = new, seen + len(days)
+        same, total = rows["_same"].iloc[0], rows["D"].iloc[0]
+    left, right = (tile.columns(gaps=seen < total) for tile in tiles)
+    yield from _matrix_rows(left, right, product)
+    if not same:
+        yield from _matrix_rows(right, left, product.T)
+
+
+def _matrix_rows(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], product: np.ndarray,
+                 step: int = 32) -> Iterator[pd.DataFrame]:
+    """The block in long form, ``step`` of its left codes at a time."""
+    names = [field.split(" ")[0] for field in MOMENTS.split(", ")]
+    for start in range(0, len(product), step):
+        part = product[start:start + step]
+        i, j = (k.reshape(-1) for k in np.indices(part.shape))
+        (code1, *of1), (code2, *of2) = ([m[start:][i] for m in left], [m[j] for m in right])
+        yield pd.DataFrame(dict(zip(names, [code1, code2, *of1, *of2, part.reshape(-1)])))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fxspark.operators.correlation import cell_moments
-from fxspark.operators.pairwise import SUMS, full_matrix_moments, pair_sums
+from fxspark.operators.pairwise import SUMS, _matrix_block, full_matrix_moments, pair_sums
 from fxspark.plans import common
 
 from duckdb_compare import compare, spark_rows
@@ -61,3 +63,48 @@ def test_whole_matrix_from_any_tiling(spark, tiles):
         a, b = grid[:, codes.index(m.currency1)], grid[:, codes.index(m.currency2)]
         assert (m.S1, m.Q1, m.S2, m.Q2, m.P) == (a.sum(), (a * a).sum(), b.sum(), (b * b).sum(), (a * b).sum())
         assert (m.const1, m.const2) == (len(set(a)) == 1, len(set(b)) == 1)
+
+
+def day_batches(days, codes=20, size=150):
+    """Cells of one tile as Spark hands them over: by day, in batches that part some days. Every value is made up."""
+    for start in range(0, days * codes * 2, size):
+        row = np.arange(start, min(start + size, days * codes * 2))
+        day, code = row // (codes * 2), row % codes
+        yield pd.DataFrame({"day": day, "code": [f"C{c}" for c in code], "x": (day * (code + 1) % 7 - 3).astype(float), "D": days,
+                            "_side": row // codes % 2, "_same": True})
+
+
+def test_matrix_block_in_batches_equals_one_batch():
+    parts, whole = (pd.concat(_matrix_block(iter(batches))) for batches in (day_batches(40), [pd.concat(day_batches(40))]))
+    pd.testing.assert_frame_equal(parts, whole)
+    assert len(parts) == 400
+    with pytest.raises(ValueError, match="date order"):
+        list(_matrix_block(iter([*day_batches(10)][::-1])))
+
+
+def test_matrix_memory_stays_level_over_longer_calendars():
+    def peak(days):
+        tracemalloc.start()
+        try:
+            assert sum(map(len, _matrix_block(day_batches(days, size=1000)))) == 400
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(400)
+    assert peak(4000) < 1.5 * peak(400)
+
+
+def test_matrix_of_small_batches(spark):
+    # Batches of three rows part the cells of every date; C2 first appears when the others already have values.
+    cells = [(dt.date(2024, 1, d), f"C{c}", float(d * (c + 1) % 5 - 1), 9) for d in range(1, 10) for c in range(3) if c < 2 or d > 4]
+    frame = spark.createDataFrame(cells, "trade_date date, target_currency string, daily_return double, D long")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "3")
+    try:
+        found = {(m.currency1, m.currency2): (m.S1, m.Q2, m.P) for m in full_matrix_moments(frame, tiles=2).collect()}
+    finally:
+        spark.conf.set(name, before)
+    x = {c: np.array([next((v for day, code, v, _ in cells if (day.day, code) == (d, c)), 0.0) for d in range(1, 10)]) for c in ("C0", "C1", "C2")}
+    assert found == {(a, b): (x[a].sum(), (x[b] ** 2).sum(), x[a] @ x[b]) for a in x for b in x}
